@@ -803,3 +803,43 @@ SELECT bins.job_type, CAST(bins.bin AS INTEGER) AS bin, bins.lo + (bins.bin - 1)
 FROM bins
 """
 )
+
+
+def group_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of predicting each prepared job's hours by its equipment mean.
+
+    One row per job type and equipment type (``mean_hours`` is that mean),
+    plus a total row per job type with equipment and ``mean_hours`` null.
+    """
+    t = _tables(spark, data_dir)
+    prepared = prepare_job_types(t.jobs, t.time_segments)
+    sq_err = F.pow(F.col("workTime") - F.col("workTime_mean"), 2)
+    return (
+        prepared.rollup("equipmentName", "businessEquipmentID")
+        .agg(
+            F.count(F.lit(1)).alias("n_jobs"),
+            F.max("workTime_mean").alias("__mean"),
+            F.sqrt(F.avg(sq_err)).alias("rmse"),
+            F.grouping_id().alias("__level"),
+        )
+        .where(F.col("__level") < 3)
+        .select(
+            F.col("equipmentName").alias("job_type"),
+            "businessEquipmentID",
+            "n_jobs",
+            F.when(F.col("__level") == 0, F.col("__mean")).alias("mean_hours"),
+            "rmse",
+        )
+    )
+
+
+GROUP_MEAN_BASELINE_SQL = (
+    _PREPARED_SQL
+    + """
+SELECT equipmentName AS job_type, businessEquipmentID, count(*) AS n_jobs,
+       CASE WHEN grouping(businessEquipmentID) = 0 THEN max(workTime_mean) END AS mean_hours,
+       sqrt(avg((workTime - workTime_mean) * (workTime - workTime_mean))) AS rmse
+FROM prepared GROUP BY ROLLUP (equipmentName, businessEquipmentID)
+HAVING grouping(equipmentName) = 0
+"""
+)

@@ -33,6 +33,7 @@ CASES = [
     ("correlation_matrix", R.correlation_matrix, R.CORRELATION_MATRIX_SQL),
     ("rank_correlations", R.rank_correlations, R.RANK_CORRELATIONS_SQL),
     ("work_time_histogram", R.work_time_histogram, R.WORK_TIME_HISTOGRAM_SQL),
+    ("group_mean_baseline", R.group_mean_baseline, R.GROUP_MEAN_BASELINE_SQL),
 ]
 
 
