@@ -60,8 +60,12 @@ def time_type_minutes(segments: DataFrame) -> DataFrame:
 
 
 def exclude_open_jobs(jobs: DataFrame, segments: DataFrame) -> DataFrame:
-    """Jobs that have no segment left open (null ``endTime``), any time type."""
-    open_jobs = segments.where(F.col("endTime").isNull()).select("jobID")
+    """Jobs that have no segment left open (null ``endTime``), any time type.
+
+    Open segments are reduced to distinct job keys first (a map-side
+    aggregate), so a job with very many open rows is one key in the join.
+    """
+    open_jobs = segments.where(F.col("endTime").isNull()).select("jobID").distinct()
     return jobs.join(open_jobs, "jobID", "left_anti")
 
 
