@@ -349,7 +349,7 @@ def _test_rmse(cache: MD.FitCache, specs) -> dict[str, float]:
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of the four models and the baseline across feature subsets,
     on one shared split per job type."""
-    rows = []
+    plans = []
     for job_type, base, sets, specs in (
         (SLICKLINE, slickline_models(spark, data_dir), SLICKLINE_SETS, MD.SLICKLINE_MODELS),
         (WATER, water_models(spark, data_dir), WATER_SETS, MD.WATER_MODELS),
@@ -359,9 +359,13 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
             cache = base if ev.names == base.ev.names else _registered(
                 spark, data_dir, f"{job_type}:{set_name}", lambda ev=ev: ev
             )
-            errors = _test_rmse(cache, specs)
-            for model, value in errors.items():
-                rows.append((job_type, set_name, model, len(ev.names), value))
+            plans.append((job_type, set_name, cache, specs))
+    # Every fit of every set is submitted at once; each set then reads its own.
+    MD.fit_many([(cache, s, None) for _, _, cache, specs in plans for s in specs])
+    rows = []
+    for job_type, set_name, cache, specs in plans:
+        for model, value in _test_rmse(cache, specs).items():
+            rows.append((job_type, set_name, model, len(cache.ev.names), value))
     return spark.createDataFrame(rows, "job_type string, feature_set string, model string, n_features int, test_rmse double")
 
 
@@ -372,30 +376,25 @@ def combined_vs_separate_models(spark: SparkSession, data_dir: str) -> DataFrame
     """Test RMSE per job type of separate models against one combined model
     of each kind trained on both job types (slickline presets)."""
     combined = combined_models(spark, data_dir)
-    specs = [_spec(MD.SLICKLINE_MODELS, k) for k in COMBINED_KINDS]
-    combined_fits = dict(zip(COMBINED_KINDS, combined.fit_all([(s, None) for s in specs])))
-    scored_combined = MD.score(combined.ev.test, combined_fits)
+    separate = [
+        (slickline_models(spark, data_dir), MD.SLICKLINE_MODELS),
+        (water_models(spark, data_dir), MD.WATER_MODELS),
+    ]
+    approaches = [("combined", combined, [_spec(MD.SLICKLINE_MODELS, k) for k in COMBINED_KINDS])]
+    approaches += [("separate", cache, [_spec(specs, k) for k in COMBINED_KINDS]) for cache, specs in separate]
+    fitted = MD.fit_many([(cache, s, None) for _, cache, specs in approaches for s in specs])
     frames = []
-    for name in COMBINED_KINDS:
-        frames.append(
-            scored_combined.select(
-                F.col("equipmentName").alias("job_type"),
-                F.lit(name).alias("model"),
-                F.lit("combined").alias("approach"),
-                MD.LABEL,
-                F.col(MD.prediction_column(name)).alias("__p"),
-            )
-        )
-    for cache, all_specs in ((slickline_models(spark, data_dir), MD.SLICKLINE_MODELS), (water_models(spark, data_dir), MD.WATER_MODELS)):
-        sep = [_spec(all_specs, k) for k in COMBINED_KINDS]
-        fits = dict(zip(COMBINED_KINDS, cache.fit_all([(s, None) for s in sep])))
-        scored = MD.score(cache.ev.test, fits)
+    position = 0
+    for approach, cache, specs in approaches:
+        models = dict(zip(COMBINED_KINDS, fitted[position : position + len(specs)]))
+        position += len(specs)
+        scored = MD.score(cache.ev.test, models)
         for name in COMBINED_KINDS:
             frames.append(
                 scored.select(
                     F.col("equipmentName").alias("job_type"),
                     F.lit(name).alias("model"),
-                    F.lit("separate").alias("approach"),
+                    F.lit(approach).alias("approach"),
                     MD.LABEL,
                     F.col(MD.prediction_column(name)).alias("__p"),
                 )

@@ -364,6 +364,16 @@ class FitCache:
             return [f.result() for f in futures]
 
 
+def fit_many(requests: Sequence[tuple["FitCache", ModelSpec, int | None]], parallelism: int | None = None) -> list:
+    """Fit (cache, spec, fold) requests from several evaluation tables at once."""
+    if not requests:
+        return []
+    parallelism = parallelism or default_parallelism(requests[0][0].ev.data.sparkSession)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(cache.fit, spec, fold) for cache, spec, fold in requests]
+        return [f.result() for f in futures]
+
+
 def full_model(ev: Evaluation, fitted: PipelineModel) -> PipelineModel:
     """The fitted pipeline with the encoder in front: scores prepared rows."""
     return PipelineModel(stages=[ev.encoder, *fitted.stages])

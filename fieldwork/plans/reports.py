@@ -843,3 +843,50 @@ FROM prepared GROUP BY ROLLUP (equipmentName, businessEquipmentID)
 HAVING grouping(equipmentName) = 0
 """
 )
+
+
+PREPARE_MEASURED_SQL = (
+    "WITH"
+    + _WORK_MINUTES_SQL
+    + """,
+codes AS (
+  SELECT businessEquipmentID FROM equipment_types
+  WHERE equipmentName IN ('Slickline', 'Production Water-Bbl')
+),
+rows AS (
+  SELECT j.*, w.total_time FROM jobs j LEFT JOIN work_minutes w ON j.jobID = w.jobID
+  WHERE j.status = 'complete' AND j.workTime IS DISTINCT FROM 0
+    AND j.businessEquipmentID IN (SELECT businessEquipmentID FROM codes)
+),
+s1 AS (
+  SELECT businessEquipmentID, avg(total_time) AS m, stddev_samp(total_time) AS s
+  FROM rows GROUP BY businessEquipmentID
+),
+kept AS (
+  SELECT r.* FROM rows r JOIN s1 ON r.businessEquipmentID = s1.businessEquipmentID
+  WHERE r.total_time >= s1.m - 3 * s1.s AND r.total_time <= s1.m + 3 * s1.s
+),
+s2 AS (
+  SELECT businessEquipmentID, avg(total_time) AS total_time_mean, stddev_samp(total_time) AS total_time_std
+  FROM kept GROUP BY businessEquipmentID
+),
+shaped AS (
+  SELECT k.jobID, k.businessEquipmentID, k.equipmentName, k.quantity, k.amount, k.volume, k.workTime,
+         k.businessRegionID,
+         CASE WHEN k.wellSite IS NULL THEN NULL
+              WHEN strpos(k.wellSite, ' ') = 0 THEN k.wellSite
+              ELSE substr(k.wellSite, 1, strpos(k.wellSite, ' ') - 1) END AS wellSite_loc1,
+         CASE WHEN k.wellSite IS NULL OR strpos(k.wellSite, ' ') = 0 THEN NULL
+              ELSE split_part(substr(k.wellSite, strpos(k.wellSite, ' ') + 1), '-', 1) END AS wellSite_loc2,
+         k.total_time, CAST(month(k.createdDate) AS INTEGER) AS job_month,
+         s2.total_time_mean, s2.total_time_std
+  FROM kept k JOIN s2 ON k.businessEquipmentID = s2.businessEquipmentID
+)
+SELECT * FROM shaped
+WHERE jobID IS NOT NULL AND businessEquipmentID IS NOT NULL AND equipmentName IS NOT NULL
+  AND quantity IS NOT NULL AND amount IS NOT NULL AND volume IS NOT NULL AND workTime IS NOT NULL
+  AND businessRegionID IS NOT NULL AND wellSite_loc1 IS NOT NULL AND wellSite_loc2 IS NOT NULL
+  AND total_time IS NOT NULL AND job_month IS NOT NULL AND total_time_mean IS NOT NULL
+  AND total_time_std IS NOT NULL
+"""
+)

@@ -50,7 +50,7 @@ def _check_columns(columns: Sequence[str], schema: T.StructType, source: str) ->
 def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataFrame:
     """Select the declared columns by name and cast them strictly.
 
-    Text is cast with ANSI semantics, so ``'abc'`` as a number raises
+    A present value that does not convert (``'abc'`` as a number) raises
     instead of becoming null; NaN in floating columns becomes null; a column
     that must never be null fails the load when it holds a null.
     """
@@ -61,7 +61,13 @@ def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataF
         c = F.col(field.name)
         if isinstance(df.schema[field.name].dataType, T.StringType) and not isinstance(field.dataType, T.StringType):
             c = F.when(c == F.lit(""), F.lit(None)).otherwise(c)
-        c = c.cast(field.dataType)
+        if df.schema[field.name].dataType != field.dataType:
+            # A present value that does not convert fails the load, whatever
+            # the session's ANSI setting.
+            converted = c.try_cast(field.dataType)
+            bad = c.isNotNull() & converted.isNull()
+            message = F.concat(F.lit(f"{source}: value does not fit {field.name}: "), c.cast("string"))
+            c = F.when(bad, F.raise_error(message)).otherwise(converted)
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(F.isnan(c), F.lit(None).cast(field.dataType)).otherwise(c)
         if field.name in required:

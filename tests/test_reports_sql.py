@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql, data_dir, duck_for
+from fieldwork.plans import prepare as P
 from fieldwork.plans import reports as R
 
 CASES = [
@@ -34,6 +35,7 @@ CASES = [
     ("rank_correlations", R.rank_correlations, R.RANK_CORRELATIONS_SQL),
     ("work_time_histogram", R.work_time_histogram, R.WORK_TIME_HISTOGRAM_SQL),
     ("group_mean_baseline", R.group_mean_baseline, R.GROUP_MEAN_BASELINE_SQL),
+    ("prepare_measured_jobs", P.prepare_measured_jobs, R.PREPARE_MEASURED_SQL),
 ]
 
 
