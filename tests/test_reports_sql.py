@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql, data_dir, duck_for
+from fieldwork.plans import insights as I
 from fieldwork.plans import prepare as P
 from fieldwork.plans import reports as R
 
@@ -36,6 +37,8 @@ CASES = [
     ("work_time_histogram", R.work_time_histogram, R.WORK_TIME_HISTOGRAM_SQL),
     ("group_mean_baseline", R.group_mean_baseline, R.GROUP_MEAN_BASELINE_SQL),
     ("prepare_measured_jobs", P.prepare_measured_jobs, R.PREPARE_MEASURED_SQL),
+    ("worker_work_minutes", I.worker_work_minutes, I.WORKER_WORK_MINUTES_SQL),
+    ("equipment_duration_drift", I.equipment_duration_drift, I.EQUIPMENT_DURATION_DRIFT_SQL),
 ]
 
 
