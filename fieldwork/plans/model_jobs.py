@@ -98,7 +98,13 @@ def combined_models(spark: SparkSession, data_dir: str) -> MD.FitCache:
             parts.append(cache.ev.data.select(*PREPARED_COLUMNS, "is_test"))
         union = parts[0].unionByName(parts[1])
         encoder = MD.fit_encoder(union, MD.COMBINED_FEATURES)
-        data = encoder.transform(union).withColumn("fold", F.lit(None).cast("int")).checkpoint(eager=True)
+        data = (
+            encoder.transform(union)
+            .withColumn("fold", F.lit(None).cast("int"))
+            .repartition(max(1, union.rdd.getNumPartitions()), "jobID")
+            .sortWithinPartitions("jobID")
+            .checkpoint(eager=True)
+        )
         return MD.Evaluation(data, encoder, MD.COMBINED_FEATURES, MD.feature_names(MD.COMBINED_FEATURES, encoder), MD.LABEL)
 
     return _registered(spark, data_dir, "combined", build)

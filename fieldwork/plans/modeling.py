@@ -280,7 +280,10 @@ def evaluation_table(
     # the data (about a million rows each) so small tables do not pay for
     # many near-empty tasks, and large ones still spread over the cluster.
     partitions = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    data = joined.repartition(partitions, "jobID").checkpoint(eager=True)
+    # Rows arrive from a shuffle in no fixed order; bootstrap sampling and
+    # split candidates follow row order, so sort within partitions to make
+    # every seeded fit reproducible.
+    data = joined.repartition(partitions, "jobID").sortWithinPartitions("jobID").checkpoint(eager=True)
     return Evaluation(data, encoder, features, feature_names(features, encoder), label)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions.columns import duration_micros, floor_minutes
 from fieldwork.operators.durations import WORK
 from fieldwork.operators.revisions import REVISED_FIELDS, apply_revisions
-from fieldwork.session import stream_state_path, table_path, table_root
+from fieldwork.session import checkpoint_dir, stream_state_path, table_path, table_root
 from fieldwork.sources.tables import (
     JOB_REVISIONS_SCHEMA,
     TIME_SEGMENTS_SCHEMA,
@@ -43,7 +43,6 @@ from fieldwork.sources.tables import (
 
 YELLOW_FACTOR = 1.0
 RED_FACTOR = 1.5
-LEVELS = {"yellow": 1, "red": 2}
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None):
@@ -224,8 +223,9 @@ def overrun_alerts(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     segment stream; each batch emits a job only when its level rises."""
     key = _run_key(spark, data_dir)
     t = Tables(spark, data_dir)
-    watched = watched_jobs(t.jobs, t.time_segments)
-    watched = watched.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else watched
+    checkpoint_dir(spark)
+    # The watched jobs are read by every micro-batch: materialise them once.
+    watched = watched_jobs(t.jobs, t.time_segments).checkpoint(eager=True)
     minutes_at = table_path(spark, "streams", "alert_minutes", key)
     state_at = table_path(spark, "streams", "alert_state", key)
     log_at = table_path(spark, "streams", "alert_log", key)
@@ -243,9 +243,6 @@ def overrun_alerts(spark: SparkSession, data_dir: str, max_files_per_trigger: in
             write_table(rising, posixpath.join(log_at, f"batch={batch_id}"))
             upsert_by_key(rising.drop("batch_id"), state_at, "jobID")
 
-    from fieldwork.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     start_work_minutes(
         spark, data_dir, minutes_at, stream_state_path(spark, "alert_minutes", key), max_files_per_trigger, on_batch
     )
