@@ -104,7 +104,13 @@ def random_search(
     spark = ev.data.sparkSession
     train_ids = ev.train.select("jobID")
     folds = assign_folds(train_ids, "jobID", SEARCH_FOLDS, seed).withColumnRenamed("fold", "search_fold")
-    data = ev.data.join(folds, "jobID", "left").checkpoint(eager=True)
+    partitions = max(1, ev.data.rdd.getNumPartitions())
+    data = (
+        ev.data.join(folds, "jobID", "left")
+        .repartition(partitions, "jobID")
+        .sortWithinPartitions("jobID")
+        .checkpoint(eager=True)
+    )
     search_ev = MD.Evaluation(data, ev.encoder, ev.features, ev.names, ev.label)
     search_cache = MD.FitCache(search_ev)
 
