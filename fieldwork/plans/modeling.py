@@ -324,10 +324,24 @@ def r2(label: str, prediction: str) -> F.Column:
 # Fitting
 
 
+# Relative cost of a fit, used to start the slowest fits first.
+_COST = {"boosting": 3, "forest": 2, "lasso": 1, "linear": 0}
+
+
 def default_parallelism(spark: SparkSession) -> int:
+    """Concurrent fits: one per core, at most 8 (more was measured slower)."""
     return max(1, min(8, spark.sparkContext.defaultParallelism))
 
 
+def slowest_first(requests: Sequence[tuple]) -> list[int]:
+    """Positions of requests (tuples holding a spec) ordered from the costliest fit."""
+    def cost(i):
+        spec = next(x for x in requests[i] if isinstance(x, ModelSpec))
+        return (-_COST.get(spec.kind, 0), -int(spec.params.get("n_estimators", 0)), i)
+
+    return sorted(range(len(requests)), key=cost)
+
+
 def _spec_key(spec: ModelSpec) -> tuple:
     return (spec.kind, tuple(sorted((k, repr(v)) for k, v in spec.params.items())))
 
@@ -366,9 +380,10 @@ class FitCache:
     def fit_all(self, requests: Sequence[tuple[ModelSpec, int | None]], parallelism: int | None = None):
         """Fit several (spec, fold) pairs concurrently; returns them in order."""
         parallelism = parallelism or default_parallelism(self.ev.data.sparkSession)
+        order = slowest_first(requests)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            futures = [pool.submit(self.fit, spec, fold) for spec, fold in requests]
-            return [f.result() for f in futures]
+            futures = {i: pool.submit(self.fit, *requests[i]) for i in order}
+            return [futures[i].result() for i in range(len(requests))]
 
 
 def fit_many(requests: Sequence[tuple["FitCache", ModelSpec, int | None]], parallelism: int | None = None) -> list:
@@ -376,9 +391,10 @@ def fit_many(requests: Sequence[tuple["FitCache", ModelSpec, int | None]], paral
     if not requests:
         return []
     parallelism = parallelism or default_parallelism(requests[0][0].ev.data.sparkSession)
+    order = slowest_first(requests)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(cache.fit, spec, fold) for cache, spec, fold in requests]
-        return [f.result() for f in futures]
+        futures = {i: pool.submit(requests[i][0].fit, requests[i][1], requests[i][2]) for i in order}
+        return [futures[i].result() for i in range(len(requests))]
 
 
 def full_model(ev: Evaluation, fitted: PipelineModel) -> PipelineModel:
