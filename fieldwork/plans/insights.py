@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions.columns import duration_micros, floor_minutes
 from fieldwork.operators.durations import work_rows
 from fieldwork.plans.prepare import trimmed_jobs
-from fieldwork.plans.reports import _TRIMMED_SQL
+from fieldwork.plans.reports import TRIMMED_CTES_SQL
 from fieldwork.sources.tables import Tables
 
 
@@ -67,7 +67,7 @@ def equipment_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EQUIPMENT_DURATION_DRIFT_SQL = (
     "WITH"
-    + _TRIMMED_SQL
+    + TRIMMED_CTES_SQL
     + """,
 monthly AS (
   SELECT equipmentName AS job_type, businessEquipmentID, CAST(date_trunc('month', createdDate) AS DATE) AS month,

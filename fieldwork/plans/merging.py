@@ -91,12 +91,12 @@ def prepare_from_merged_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepare_from_merged_sql() -> str:
-    from fieldwork.plans.reports import PREPARED_COLUMN_LIST, _PREPARED_SQL
+    from fieldwork.plans.reports import PREPARED_COLUMN_LIST, PREPARED_CTES_SQL
 
     merged = UPSERT_JOB_REVISIONS_SQL.strip()
     return (
         f"WITH jobs AS (\n{merged}\n),"
-        + _PREPARED_SQL[len("WITH"):]
+        + PREPARED_CTES_SQL[len("WITH"):]
         + f"\nSELECT {PREPARED_COLUMN_LIST} FROM prepared"
     )
 

@@ -34,7 +34,7 @@ from fieldwork.sources.tables import Tables
 # ---------------------------------------------------------------------------
 # Shared SQL fragments: the cleaned and trimmed jobs of both modelled types.
 
-_TRIMMED_SQL = """
+TRIMMED_CTES_SQL = """
 cleaned AS (
   SELECT * FROM jobs
   WHERE status = 'complete' AND workTime IS DISTINCT FROM 0
@@ -52,7 +52,7 @@ trimmed AS (
   WHERE c.workTime >= t.m - 3 * t.s AND c.workTime <= t.m + 3 * t.s
 )"""
 
-_TOP_REGIONS_SQL = """
+TOP_REGIONS_CTES_SQL = """
 region_counts AS (
   SELECT businessRegionID, count(*) AS n_jobs FROM jobs
   WHERE businessRegionID IS NOT NULL GROUP BY businessRegionID
@@ -61,20 +61,20 @@ top_regions AS (
   SELECT * FROM region_counts ORDER BY n_jobs DESC, businessRegionID LIMIT 5
 )"""
 
-_WORK_MINUTES_SQL = """
+WORK_MINUTES_CTES_SQL = """
 work_minutes AS (
   SELECT jobID,
          CAST(floor(sum(coalesce(epoch_us(endTime) - epoch_us(startTime), 0)) / 60000000.0) AS BIGINT) AS total_time
   FROM time_segments WHERE timeType = 'Work' GROUP BY jobID
 )"""
 
-_PREPARED_SQL = (
+PREPARED_CTES_SQL = (
     "WITH"
-    + _TRIMMED_SQL
+    + TRIMMED_CTES_SQL
     + ","
-    + _TOP_REGIONS_SQL
+    + TOP_REGIONS_CTES_SQL
     + ","
-    + _WORK_MINUTES_SQL
+    + WORK_MINUTES_CTES_SQL
     + """,
 kept_stats AS (
   SELECT equipmentName, businessEquipmentID,
@@ -112,9 +112,9 @@ PREPARED_COLUMN_LIST = (
     "region, wellSite_loc1, wellSite_loc2, total_time, job_month, workTime_mean, workTime_std"
 )
 
-PREPARE_SLICKLINE_SQL = _PREPARED_SQL + f"\nSELECT {PREPARED_COLUMN_LIST} FROM prepared WHERE equipmentName = 'Slickline'"
+PREPARE_SLICKLINE_SQL = PREPARED_CTES_SQL + f"\nSELECT {PREPARED_COLUMN_LIST} FROM prepared WHERE equipmentName = 'Slickline'"
 PREPARE_WATER_SQL = (
-    _PREPARED_SQL + f"\nSELECT {PREPARED_COLUMN_LIST} FROM prepared WHERE equipmentName = 'Production Water-Bbl'"
+    PREPARED_CTES_SQL + f"\nSELECT {PREPARED_COLUMN_LIST} FROM prepared WHERE equipmentName = 'Production Water-Bbl'"
 )
 
 
@@ -131,7 +131,7 @@ def work_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.work_minutes(_tables(spark, data_dir).time_segments)
 
 
-WORK_MINUTES_SQL = "WITH" + _WORK_MINUTES_SQL + "\nSELECT jobID, total_time FROM work_minutes"
+WORK_MINUTES_SQL = "WITH" + WORK_MINUTES_CTES_SQL + "\nSELECT jobID, total_time FROM work_minutes"
 
 
 def work_minutes_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def work_minutes_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORK_MINUTES_WRAPPED_SQL = (
-    "WITH" + _WORK_MINUTES_SQL + "\nSELECT jobID, CAST(((total_time % 1440) + 1440) % 1440 AS BIGINT) AS total_time "
+    "WITH" + WORK_MINUTES_CTES_SQL + "\nSELECT jobID, CAST(((total_time % 1440) + 1440) % 1440 AS BIGINT) AS total_time "
     "FROM work_minutes"
 )
 
@@ -195,9 +195,9 @@ def reconcile_work_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_work_time_table(t.jobs, t.time_segments)
 
 
-_RECONCILE_SQL = (
+RECONCILE_CTES_SQL = (
     "WITH"
-    + _WORK_MINUTES_SQL
+    + WORK_MINUTES_CTES_SQL
     + """,
 reconciled AS (
   SELECT j.jobID, j.equipmentName AS job_type, j.businessEquipmentID, j.workTime, w.total_time,
@@ -210,7 +210,7 @@ reconciled AS (
 )"""
 )
 
-RECONCILE_WORK_TIME_SQL = _RECONCILE_SQL + "\nSELECT * FROM reconciled"
+RECONCILE_WORK_TIME_SQL = RECONCILE_CTES_SQL + "\nSELECT * FROM reconciled"
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECONCILIATION_SUMMARY_SQL = (
-    _RECONCILE_SQL
+    RECONCILE_CTES_SQL
     + """
 SELECT job_type, businessEquipmentID, count(*) AS n_jobs,
        count(*) FILTER (WHERE reconciled) AS n_reconciled,
@@ -273,7 +273,7 @@ def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DURATION_SUMMARY_SQL = (
     "WITH"
-    + _TRIMMED_SQL
+    + TRIMMED_CTES_SQL
     + """
 SELECT equipmentName AS job_type, businessEquipmentID, count(*) AS n_jobs,
        avg(workTime) AS mean_hours, stddev_samp(workTime) AS std_hours
@@ -298,7 +298,7 @@ def duration_by_site_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DURATION_BY_SITE_AREA_SQL = (
     "WITH"
-    + _TRIMMED_SQL
+    + TRIMMED_CTES_SQL
     + """
 SELECT equipmentName AS job_type,
        CASE WHEN wellSite IS NULL THEN NULL
@@ -328,9 +328,9 @@ def duration_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DURATION_BY_REGION_MONTH_SQL = (
     "WITH"
-    + _TRIMMED_SQL
+    + TRIMMED_CTES_SQL
     + ","
-    + _TOP_REGIONS_SQL
+    + TOP_REGIONS_CTES_SQL
     + """
 SELECT t.equipmentName AS job_type, coalesce(r.businessRegionID, 'OTHER') AS region,
        CAST(month(t.createdDate) AS INTEGER) AS job_month,
@@ -362,7 +362,7 @@ def contractor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONTRACTOR_BENCHMARK_SQL = (
     "WITH"
-    + _TRIMMED_SQL
+    + TRIMMED_CTES_SQL
     + """,
 per_company AS (
   SELECT equipmentName AS job_type, companyID, count(*) AS n_jobs, avg(workTime) AS mean_hours
@@ -397,7 +397,7 @@ def trimmed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRIMMED_OUTLIERS_SQL = (
     "WITH"
-    + _TRIMMED_SQL
+    + TRIMMED_CTES_SQL
     + """,
 labelled AS (
   SELECT c.jobID, c.equipmentName AS job_type, c.businessEquipmentID, c.workTime,
@@ -454,7 +454,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEANING_FUNNEL_SQL = (
-    _PREPARED_SQL
+    PREPARED_CTES_SQL
     + """,
 types AS (SELECT * FROM (VALUES ('Slickline'), ('Production Water-Bbl')) v(job_type)),
 counts AS (
@@ -508,7 +508,7 @@ def top_regions_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_REGIONS_SQL = (
     "WITH"
-    + _TOP_REGIONS_SQL
+    + TOP_REGIONS_CTES_SQL
     + """
 SELECT CAST(row_number() OVER (ORDER BY n_jobs DESC, businessRegionID) AS INTEGER) AS rank,
        businessRegionID, n_jobs
@@ -592,7 +592,7 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DATA_QUALITY_PROFILE_SQL = (
     "WITH"
-    + _WORK_MINUTES_SQL
+    + WORK_MINUTES_CTES_SQL
     + """
 SELECT
   (SELECT count(*) FROM jobs) AS total_jobs,
@@ -744,7 +744,7 @@ def _correlation_matrix_sql() -> str:
                 f"SELECT equipmentName AS job_type, '{a}' AS col_a, '{b}' AS col_b, {expr} AS corr "
                 f"FROM prepared GROUP BY equipmentName"
             )
-    return _PREPARED_SQL + "\n" + "\nUNION ALL ".join(parts)
+    return PREPARED_CTES_SQL + "\n" + "\nUNION ALL ".join(parts)
 
 
 CORRELATION_MATRIX_SQL = _correlation_matrix_sql()
@@ -781,7 +781,7 @@ def work_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORK_TIME_HISTOGRAM_SQL = (
-    _PREPARED_SQL
+    PREPARED_CTES_SQL
     + """,
 bounds AS (
   SELECT equipmentName AS job_type,
@@ -834,7 +834,7 @@ def group_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROUP_MEAN_BASELINE_SQL = (
-    _PREPARED_SQL
+    PREPARED_CTES_SQL
     + """
 SELECT equipmentName AS job_type, businessEquipmentID, count(*) AS n_jobs,
        CASE WHEN grouping(businessEquipmentID) = 0 THEN max(workTime_mean) END AS mean_hours,
@@ -847,7 +847,7 @@ HAVING grouping(equipmentName) = 0
 
 PREPARE_MEASURED_SQL = (
     "WITH"
-    + _WORK_MINUTES_SQL
+    + WORK_MINUTES_CTES_SQL
     + """,
 codes AS (
   SELECT businessEquipmentID FROM equipment_types

@@ -267,10 +267,10 @@ FROM d GROUP BY jobID
 
 
 def _overrun_alerts_sql() -> str:
-    from fieldwork.plans.reports import _PREPARED_SQL
+    from fieldwork.plans.reports import PREPARED_CTES_SQL
 
     return (
-        _PREPARED_SQL
+        PREPARED_CTES_SQL
         + """,
 expected AS (
   SELECT equipmentName, businessEquipmentID, max(workTime_mean) * 60.0 AS predicted_minutes
