@@ -59,13 +59,17 @@ def segment_issues(segments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Distinct segment rows with ``copies`` and the first ``issue``."""
     columns = segments.columns
     distinct = segments.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    known = jobs.select(F.col("jobID").alias("__known")).distinct()
-    rows = distinct.join(known, F.col("jobID") == F.col("__known"), "left")
+    # Unknown jobs are found on one row per job on each side, so a job with
+    # very many segments is no hot key; the (few) unknown ids are then
+    # broadcast, after a size check, to tag the segment rows in place.
+    segment_jobs = distinct.select("jobID").distinct()
+    unknown = segment_jobs.join(jobs.select("jobID"), "jobID", "left_anti").select(F.col("jobID").alias("__unknown"))
+    rows = distinct.join(bounded_broadcast(unknown), F.col("jobID").eqNullSafe(F.col("__unknown")), "left")
     length = duration_micros("startTime", "endTime")
     type_names = F.create_map(*[x for code, name in sorted(TIME_TYPES.items()) for x in (F.lit(code), F.lit(name))])
     issue = first_issue(
         [
-            ("unknown_job", F.col("__known").isNull()),
+            ("unknown_job", F.col("__unknown").isNotNull() | F.col("jobID").isNull()),
             ("open", F.col("endTime").isNull()),
             ("negative", F.col("endTime") < F.col("startTime")),
             ("too_long", length > F.lit(DAY_MICROS)),
