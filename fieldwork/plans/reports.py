@@ -547,7 +547,6 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = F.col("status") == F.lit(COMPLETE)
     job_counts = jobs.agg(
         F.count(F.lit(1)).alias("total_jobs"),
-        F.count_distinct("jobID").alias("distinct_job_ids"),
         F.count_if(complete).alias("complete_jobs"),
         F.count_if(complete & (F.col("workTime") == 0)).alias("complete_zero_worktime"),
         F.count_if(complete & F.col("workTime").isNull()).alias("complete_null_worktime"),
@@ -556,8 +555,14 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("status_variants"),
         F.count_if(F.col("businessRegionID").isNull()).alias("null_region"),
     )
+    # One shuffle by jobID gives both the distinct and the repeated keys.
     duplicates = (
-        jobs.groupBy("jobID").count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("duplicate_job_ids"))
+        jobs.groupBy("jobID")
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .agg(
+            F.count("jobID").alias("distinct_job_ids"),
+            F.count_if(F.col("__rows") > 1).alias("duplicate_job_ids"),
+        )
     )
     without_work = (
         jobs.where(complete)
