@@ -12,6 +12,7 @@ texts are cut.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -262,6 +263,7 @@ def tokenize(docs: DataFrame, model_file: str) -> DataFrame:
     return encoded.select("doc_id", F.size("e.ids").cast("long").alias("n_ids"), "e.log_score", "e.restored", "e.ids")
 
 
-def encode_documents(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
-    """The piece ids of every document."""
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document, with the vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return tokenize(read_table(spark, data_dir, "documents"), model_file)
