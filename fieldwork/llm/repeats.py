@@ -34,6 +34,7 @@ LENGTH = 100
 GRAM = 40
 #: Bytes of text hashed at once, and of cells compared at once unless one name has more.
 HASH_BYTES, MERGE_BYTES = 1 << 17, 1 << 17
+ROWS_AT_ONCE = 20_000
 NO_ID = -(1 << 63)
 
 _FACTOR = 0xD6E8FEB86659FD93
@@ -107,15 +108,47 @@ def _cells_of_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents with lists of cells to rows with the bytes of each cell."""
+    names = ["name", "start", "bytes", "id", "text_hash"]
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            found = [(c["name"], c["start"], row.text[c["start"] : c["start"] + c["n"] + LENGTH - 1]) for c in row.cells]
-            out = pd.DataFrame(found, columns=["name", "start", "bytes"])
-            yield out.assign(id=row.id, text_hash=row.text_hash)
+        rows = []
+        for text, cells, doc, text_hash in zip(batch["text"], batch["cells"], batch["id"], batch["text_hash"]):
+            for c in cells:
+                start = c["start"]
+                rows.append((c["name"], start, text[start : start + c["n"] + LENGTH - 1], doc, text_hash))
+                if len(rows) == ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
+
+
+def _trim_cells(cells: pd.DataFrame) -> pd.DataFrame:
+    """Cells without the windows at either end, or altogether, whose hash no other window has.
+
+    Equal windows have equal hashes, so no repeated string is lost.
+    """
+    windows = cells["bytes"].map(len).to_numpy() - LENGTH + 1
+    begins = np.cumsum(windows + LENGTH - 1) - windows - LENGTH + 1
+    cell = np.repeat(np.arange(len(cells)), windows)
+    within = np.arange(len(cell)) - np.repeat(np.cumsum(windows) - windows, windows)
+    hashes = _gram_hashes(np.frombuffer(b"".join(cells["bytes"]), dtype=np.uint8), LENGTH)[begins[cell] + within]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    shared = np.zeros(len(cell), dtype=bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    cell, within = cell[shared], within[shared]
+    left, first = np.unique(cell, return_index=True)
+    low, high = within[first], within[np.append(first[1:], len(cell)) - 1] if len(left) else within[first]
+    kept = cells.iloc[left]
+    parts = [b[i : j + LENGTH] for b, i, j in zip(kept["bytes"], low.tolist(), high.tolist())]
+    return kept.assign(start=kept["start"].to_numpy() + low, bytes=parts)
 
 
 def _repeated_spans(cells: pd.DataFrame) -> pd.DataFrame:
     """The parts of cells covered by strings that also start earlier."""
+    cells = _trim_cells(cells)
+    if cells.empty:
+        return pd.DataFrame({c: np.zeros(0, dtype=np.int64) for c in ("id", "text_hash", "start", "end")})
     lengths = cells["bytes"].map(len).to_numpy() + 1
     begins = np.cumsum(lengths) - lengths
     at, group = common_prefix_groups(cells["bytes"].tolist(), LENGTH)
