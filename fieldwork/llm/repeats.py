@@ -199,9 +199,11 @@ def _compare_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``id, text_hash, spans`` of each document with repeated parts.
 
-    ``docs`` has ``id, text_hash, text``. ``spans`` may overlap; they are byte positions.
+    ``docs`` has ``id, text_hash`` and ``text`` as bytes. ``spans`` may overlap;
+    they are byte positions. The join keeps all columns of ``docs``: a caller's
+    join with the same ``docs`` then reads the same shuffled texts.
     """
-    texts = docs.select("id", "text_hash", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("id", "text_hash", "text")
     cells = texts.where(F.octet_length("text") >= LENGTH).mapInPandas(
         _cells_of_rows, "name int, cell long, id long, text_hash int, start int, n int"
     )
@@ -220,7 +222,6 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = listed.select("id", "text_hash", F.explode("spans").alias("span")).select("id", "text_hash", "span.*")
     compared = (
         docs.join(listed.where(F.size("cells") > 0).drop("spans"), ["id", "text_hash"])
-        .select("id", "text_hash", F.col("text").cast("binary").alias("text"), "cells")
         .mapInPandas(_cut_cells, "name int, start int, bytes binary, id long, text_hash int")
         .repartition("name")
         .sortWithinPartitions("name")
@@ -253,8 +254,12 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     return docs.join(repeated_spans(docs), ["id", "text_hash"], "left")
 
 
-def _keys() -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.hash("text").alias("text_hash")]
+def _keyed_text() -> list[Column]:
+    return [
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+        F.hash("text").alias("text_hash"),
+        F.col("text").cast("binary").alias("text"),
+    ]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -266,13 +271,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([
-            t if t is None or s is None else cut_spans(t.encode(), merge_spans(s)).decode("utf-8", "ignore")
+            None if t is None else cut_spans(t, merge_spans(s)).decode("utf-8", "ignore")
             for t, s in zip(texts, spans)
         ], dtype=object)
 
     rest = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
-    found = _with_spans(docs.select(*_keys(), "text", rest))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.pandas_udf(cut, "string")("text", "spans"))
+    found = _with_spans(docs.select(*_keyed_text(), rest))
+    text = F.when(F.col("spans").isNull(), F.col("text").cast("string")).otherwise(F.pandas_udf(cut, "string")("text", "spans"))
     cleaned = found.select("row", text.alias("text"))
     return cleaned.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
@@ -291,6 +296,7 @@ def report_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append((len(text), len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    docs = read_table(spark, data_dir, "documents").select(*_keys(), "text", "doc_id")
+    docs = read_table(spark, data_dir, "documents").select(*_keyed_text())
     cut = F.pandas_udf(digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return _with_spans(docs).select("doc_id", cut(F.col("text").cast("binary"), "spans").alias("r")).select("doc_id", "r.*")
+    doc_id = F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id")
+    return _with_spans(docs).select(doc_id, cut("text", "spans").alias("r")).select("doc_id", "r.*")
