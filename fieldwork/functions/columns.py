@@ -49,7 +49,7 @@ def floor_minutes(micros: str | Column) -> Column:
     Exact integer arithmetic: ``(m - pmod(m, 60e6)) div 60e6``.
     """
     m = _col(micros)
-    return ((m - F.pmod(m, F.lit(MICROS_PER_MINUTE))) / F.lit(MICROS_PER_MINUTE)).cast("bigint")
+    return F.call_function("div", m - F.pmod(m, F.lit(MICROS_PER_MINUTE)), F.lit(MICROS_PER_MINUTE))
 
 
 def minute_of_day(minutes: str | Column) -> Column:

@@ -62,12 +62,15 @@ def group_stats(df: DataFrame, keys: Sequence[str], value: str, prefix: str | No
     non_null_keys = F.lit(True)
     for k in keys:
         non_null_keys = non_null_keys & F.col(k).isNotNull()
+    # A group of equal values has that value as its mean and no deviation. Summing
+    # them, as avg does, can round the mean away from the values.
+    constant, std = F.min(value) == F.max(value), F.stddev_samp(value)
     return (
         df.where(non_null_keys)
         .groupBy(*keys)
         .agg(
-            F.avg(value).alias(f"{prefix}_mean"),
-            F.stddev_samp(value).alias(f"{prefix}_std"),
+            F.when(constant, F.min(value).cast("double")).otherwise(F.avg(value)).alias(f"{prefix}_mean"),
+            F.when(constant & std.isNotNull(), F.lit(0.0)).otherwise(std).alias(f"{prefix}_std"),
         )
     )
 

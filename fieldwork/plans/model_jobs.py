@@ -10,6 +10,7 @@ model once.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
@@ -53,11 +54,18 @@ def _stamp(spark: SparkSession, data_dir: str) -> tuple:
         path = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            status = fs.getFileStatus(path)
-            stamp.append((name, status.getModificationTime(), status.getLen()))
+            # Folders may keep no time or length of their own, so their files are stamped.
+            files = sorted((f.getPath().getName(), f.getModificationTime(), f.getLen()) for f in fs.listStatus(path))
+            stamp.append((name, tuple(files)))
     return tuple(stamp)
 
 
+def forest_location(spark: SparkSession, data_dir: str) -> str:
+    """Where the forest trained on these very tables is saved; changed tables have another place."""
+    trained_on = hashlib.sha256(repr((data_dir, _stamp(spark, data_dir))).encode()).hexdigest()[:16]
+    return table_path(spark, *SLICKLINE_FOREST_MODEL, trained_on)
+
+
 def _registered(spark: SparkSession, data_dir: str, variant: str, build) -> MD.FitCache:
     key = (spark.sparkContext.applicationId, data_dir, variant, _stamp(spark, data_dir))
     with _REGISTRY_LOCK:
@@ -162,7 +170,7 @@ def model_slickline_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     cache = slickline_models(spark, data_dir)
     cmp = MD.compare_models(cache, MD.SLICKLINE_MODELS)
     _store_comparison(spark, "slickline", cmp, cache)
-    save_model(spark, MD.full_model(cache.ev, cmp.models[FOREST]), table_path(spark, *SLICKLINE_FOREST_MODEL))
+    save_model(spark, MD.full_model(cache.ev, cmp.models[FOREST]), forest_location(spark, data_dir))
     return cmp.metrics
 
 
@@ -265,7 +273,7 @@ def forest_error_by_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_forest(spark: SparkSession, data_dir: str):
-    location = table_path(spark, *SLICKLINE_FOREST_MODEL)
+    location = forest_location(spark, data_dir)
     if latest_model_folder(spark, location) is None:
         cache = slickline_models(spark, data_dir)
         forest = cache.fit(_spec(MD.SLICKLINE_MODELS, FOREST))

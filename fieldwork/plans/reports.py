@@ -694,10 +694,11 @@ def approx_segment_minutes_quantiles(spark: SparkSession, data_dir: str) -> Data
 def approx_sites_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct well sites per region (HLL sketch), exact job counts."""
     jobs = _tables(spark, data_dir).jobs.select("businessRegionID", "wellSite")
+    site = F.concat(F.lit("site:"), F.col("wellSite"))  # the sketch would skip an empty name
     return jobs.groupBy("businessRegionID").agg(
         F.count(F.lit(1)).alias("n_jobs"),
         F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg("wellSite", HLL_LG_CONFIG_K)), F.lit(0)
+            F.hll_sketch_estimate(F.hll_sketch_agg(site, HLL_LG_CONFIG_K)), F.lit(0)
         ).alias("approx_sites"),
     )
 

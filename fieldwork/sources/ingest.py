@@ -21,6 +21,7 @@ import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -85,16 +86,27 @@ def _schema_name(schema: T.StructType) -> str:
     return ""
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """CSV files with a header, every column as text, cells kept as written."""
-    return (
+def read_csv_text(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+    """CSV files with a header, every column as text, cells kept as written.
+
+    Columns are matched by name, whatever their order in each file; files with
+    different sets of columns fail the load. Without line breaks inside cells,
+    ``multi_line=False`` lets Spark split large files.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("mode", "FAILFAST")
-        .csv(paths if isinstance(paths, str) else list(paths))
     )
+    listed = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths)).select("path")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in listed.toLocalIterator():
+        by_header.setdefault(tuple(reader.csv(row.path).columns), []).append(row.path)
+    if not by_header:
+        return reader.csv(paths if isinstance(paths, str) else list(paths))
+    return reduce(DataFrame.unionByName, (reader.csv(files) for files in by_header.values()))
 
 
 # ---------------------------------------------------------------------------
