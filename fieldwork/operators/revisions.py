@@ -26,8 +26,20 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return winners.select("jobID", "w.*")
 
 
+def merge_latest(latest: DataFrame, batch: DataFrame) -> DataFrame:
+    """The newest revision of each job after another batch arrived.
+
+    ``latest`` is an earlier result of this function or of ``latest_revisions``.
+    It keeps deletions, so a lower revision that arrives late changes nothing
+    and batches may come in any order and more than once.
+    """
+    return latest_revisions(latest.unionByName(batch.select(latest.columns)))
+
+
 def apply_revisions(jobs: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Jobs with their newest revision applied.
+    """Jobs, as first extracted, with their newest revision applied.
+
+    ``revisions`` are all revision rows or the result of ``merge_latest``.
 
     A deleted winner removes the job; otherwise its revised fields replace
     the job's, nulls included. Adds ``last_revision`` and

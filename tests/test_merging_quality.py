@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, compare_with_sql, data_dir, duck_for
-from fieldwork.operators.revisions import apply_revisions
+from fieldwork.operators.revisions import apply_revisions, latest_revisions, merge_latest
 from fieldwork.plans import merging as M
 from fieldwork.plans import prepare as P
 from fieldwork.plans import quality as Q
@@ -32,11 +32,25 @@ def test_upsert_is_idempotent_and_order_free(spark):
     twice = apply_revisions(jobs, revs.unionByName(revs))
     cols = once.columns
     assert_same_rows([tuple(r) for r in once.collect()], [tuple(r) for r in twice.select(*cols).collect()])
-    # Applying in two batches (split by arrival half) gives the same table.
-    first = revs.where(F.col("revisionNo") % 2 == 0)
-    second = revs.where(F.col("revisionNo") % 2 == 1)
-    staged = apply_revisions(jobs, first.unionByName(second))
-    assert_same_rows([tuple(r) for r in once.collect()], [tuple(r) for r in staged.select(*cols).collect()])
+
+
+@pytest.mark.parametrize("first", [0, 1])
+def test_batches_in_any_order_give_the_one_pass_table(spark, first):
+    t = Tables(spark, data_dir("odd"))
+    once = apply_revisions(t.jobs, t.job_revisions)
+    early = t.job_revisions.where(F.col("revisionNo") % 2 == first)
+    late = t.job_revisions.where(F.col("revisionNo") % 2 != first)
+    latest = merge_latest(merge_latest(latest_revisions(early), late), early)
+    staged = apply_revisions(t.jobs, latest)
+    assert_same_rows([tuple(r) for r in once.collect()], [tuple(r) for r in staged.collect()])
+
+
+def test_late_lower_revision_does_not_revive_a_deleted_job(spark):
+    schema = "jobID long, revisionNo int, extractedAt timestamp, status int, workTime double, amount double, volume double, isDeleted boolean"
+    deleted = spark.createDataFrame([(1, 2, None, 3, 1.0, None, None, True)], schema)
+    late = spark.createDataFrame([(1, 1, None, 4, 2.0, None, None, False)], schema)
+    latest = merge_latest(latest_revisions(deleted), late).collect()
+    assert [(r.jobID, r.revisionNo, r.isDeleted) for r in latest] == [(1, 2, True)]
 
 
 def test_merged_without_revisions_equals_prepared(spark):
