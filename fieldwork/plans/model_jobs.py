@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Sequence
 
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -161,14 +162,16 @@ def _store_comparison(spark: SparkSession, name: str, cmp: MD.Comparison, cache:
     write_and_reload(cmp.scored_test.select(*keep), table_path(spark, "scored", f"{name}_test"))
 
 
-def model_slickline_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_slickline_jobs(
+    spark: SparkSession, data_dir: str, models: Sequence[MD.ModelSpec] = MD.SLICKLINE_MODELS
+) -> DataFrame:
     """Four regressors for slickline hours against the equipment-mean baseline.
 
     Writes the prepared table and the scored train and test tables, and
     saves the forest with its preprocessing and vocabulary.
     """
     cache = slickline_models(spark, data_dir)
-    cmp = MD.compare_models(cache, MD.SLICKLINE_MODELS)
+    cmp = MD.compare_models(cache, models)
     _store_comparison(spark, "slickline", cmp, cache)
     save_model(spark, MD.full_model(cache.ev, cmp.models[FOREST]), forest_location(spark, data_dir))
     return cmp.metrics
@@ -189,15 +192,15 @@ def model_water_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.metrics
 
 
-def kfold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def kfold_rmse(
+    spark: SparkSession, data_dir: str, models: Sequence[MD.ModelSpec] = MD.SLICKLINE_MODELS
+) -> DataFrame:
     """Five-fold RMSE of each slickline model per fold, plus fold 0: the
     unweighted mean of the five fold RMSEs over all training rows."""
-    cache = slickline_models(spark, data_dir)
-    cmp = MD.compare_models(cache, MD.SLICKLINE_MODELS)
-    folds = cmp.fold_metrics.where(F.col("model") != MD.BASELINE)
-    n_train = cmp.metrics.select(F.max("n_train")).collect()[0][0]
+    rows = MD.fold_errors(slickline_models(spark, data_dir), models)
+    folds = spark.createDataFrame(rows, MD.FOLD_SCHEMA).where(F.col("model") != MD.BASELINE)
     mean = folds.groupBy("model").agg(
-        F.lit(0).cast("int").alias("fold"), F.lit(n_train).cast("bigint").alias("n_rows"), F.avg("rmse").alias("rmse")
+        F.lit(0).cast("int").alias("fold"), F.sum("n_rows").alias("n_rows"), F.avg("rmse").alias("rmse")
     )
     return folds.unionByName(mean)
 
@@ -206,12 +209,16 @@ def rank_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised least-squares and lasso coefficients of the slickline
     model, ranked by signed value (ties by feature name, descending)."""
     cache = slickline_models(spark, data_dir)
+    lasso = cache.fit(MD.LASSO).stages[-1]
+    assert isinstance(lasso, LinearRegressionModel)
+    found = {
+        MD.LINEAR.name: MD.least_norm_coefficients(cache.vectors()[1], cache.ev.label),
+        MD.LASSO.name: lasso.coefficients.toArray().tolist(),
+    }
     rows = []
-    for spec in (MD.LINEAR, MD.LASSO):
-        model = cache.fit(spec).stages[-1]
-        assert isinstance(model, LinearRegressionModel)
-        pairs = sorted(zip(model.coefficients.toArray().tolist(), cache.ev.names), key=lambda p: (p[0], p[1]), reverse=True)
-        rows += [(spec.name, name, float(coef), rank) for rank, (coef, name) in enumerate(pairs, start=1)]
+    for model, coefficients in found.items():
+        pairs = sorted(zip(coefficients, cache.ev.names), reverse=True)
+        rows += [(model, name, float(coef), rank) for rank, (coef, name) in enumerate(pairs, start=1)]
     return spark.createDataFrame(rows, "model string, feature string, coefficient double, rank int")
 
 

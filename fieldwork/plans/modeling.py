@@ -14,14 +14,16 @@ run concurrently on the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 import threading
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,14 +224,18 @@ def feature_names(features: FeatureSet, encoder: IndicatorEncoderModel) -> list[
     return list(features.numeric) + encoder.output_names()
 
 
+def feature_pipeline(names: Sequence[str]) -> Pipeline:
+    """Scaler and assembler: from named columns to one standardised ``features`` vector."""
+    scaler = PopulationScaler(inputCols=list(names), outputPrefix="z_")
+    return Pipeline(stages=[scaler, VectorAssembler(inputCols=scaler.output_names(), outputCol="features")])
+
+
 def model_pipeline(
     spec: ModelSpec, names: Sequence[str], label: str = LABEL, encoder: IndicatorEncoderModel | None = None
 ) -> Pipeline:
     """Scaler, assembler and regressor (preceded by a fitted encoder if given)."""
-    scaler = PopulationScaler(inputCols=list(names), outputPrefix="z_")
-    assembler = VectorAssembler(inputCols=scaler.output_names(), outputCol="features")
     regressor = build_regressor(spec, "features", label, prediction_column(spec.name, label))
-    stages = ([encoder] if encoder is not None else []) + [scaler, assembler, regressor]
+    stages = ([encoder] if encoder is not None else []) + [*feature_pipeline(names).getStages(), regressor]
     return Pipeline(stages=stages)
 
 
@@ -338,7 +344,9 @@ class FitCache:
 
     ``fit(spec, fold)`` trains on the training rows (``fold=None``) or on the
     training rows outside ``fold``. Concurrent requests for the same fit wait
-    for one computation instead of repeating it.
+    for one computation instead of repeating it. The regressors of one training
+    part read the same checkpointed vectors: an iterative fit runs thousands of
+    small jobs, and each carries the plan of its input along.
     """
 
     def __init__(self, ev: Evaluation):
@@ -346,8 +354,24 @@ class FitCache:
         self._futures: dict[tuple, Future] = {}
         self._lock = threading.Lock()
 
+    def vectors(self, fold: int | None = None) -> tuple[PipelineModel, DataFrame]:
+        """The fitted preprocessing of a training part, and its ``features`` and label."""
+        return self._once(("vectors", fold), lambda: self._vectors(fold))
+
+    def _vectors(self, fold: int | None) -> tuple[PipelineModel, DataFrame]:
+        train = self.ev.train if fold is None else self.ev.train.where(F.col("fold") != fold)
+        prepare = feature_pipeline(self.ev.names).fit(train)
+        return prepare, prepare.transform(train).select("features", self.ev.label).checkpoint()
+
+    def _fit(self, spec: ModelSpec, fold: int | None) -> PipelineModel:
+        prepare, rows = self.vectors(fold)
+        regressor = build_regressor(spec, "features", self.ev.label, prediction_column(spec.name, self.ev.label))
+        return PipelineModel(stages=[*prepare.stages, regressor.fit(rows)])
+
     def fit(self, spec: ModelSpec, fold: int | None = None) -> PipelineModel:
-        key = (_spec_key(spec), tuple(self.ev.names), self.ev.label, fold)
+        return self._once((_spec_key(spec), fold), lambda: self._fit(spec, fold))
+
+    def _once(self, key: tuple, compute: Callable):
         with self._lock:
             future = self._futures.get(key)
             owner = future is None
@@ -356,8 +380,7 @@ class FitCache:
                 self._futures[key] = future
         if owner:
             try:
-                train = self.ev.train if fold is None else self.ev.train.where(F.col("fold") != fold)
-                future.set_result(model_pipeline(spec, self.ev.names, self.ev.label).fit(train))
+                future.set_result(compute())
             except BaseException as exc:
                 with self._lock:
                     self._futures.pop(key, None)
@@ -382,6 +405,19 @@ def fit_many(requests: Sequence[tuple["FitCache", ModelSpec, int | None]], paral
         return [f.result() for f in futures]
 
 
+def least_norm_coefficients(rows: DataFrame, label: str) -> list[float]:
+    """Least-squares coefficients of standardised ``features``, the shortest vector among equal fits.
+
+    Indicators of every level are collinear, so many vectors fit equally well.
+    Spark computes the correlations of all columns, one small matrix whatever
+    the number of rows, and its pseudo-inverse picks the shortest solution.
+    """
+    joined = VectorAssembler(inputCols=["features", label], outputCol="all").transform(rows)
+    matrix = np.nan_to_num(Correlation.corr(joined, "all").first()[0].toArray())
+    spread = rows.agg(F.stddev_pop(label)).first()[0] or 0.0
+    return (np.linalg.pinv(matrix[:-1, :-1], rcond=1e-10, hermitian=True) @ matrix[:-1, -1] * spread).tolist()
+
+
 def full_model(ev: Evaluation, fitted: PipelineModel) -> PipelineModel:
     """The fitted pipeline with the encoder in front: scores prepared rows."""
     return PipelineModel(stages=[ev.encoder, *fitted.stages])
@@ -404,6 +440,30 @@ def folds_of(ev: Evaluation) -> list[int]:
     return sorted(r[0] for r in ev.train.select("fold").distinct().collect())
 
 
+FOLD_SCHEMA = "model string, fold int, n_rows bigint, rmse double"
+
+
+def fold_errors(
+    cache: FitCache,
+    specs: Sequence[ModelSpec],
+    baseline_key: str = "businessEquipmentID",
+    parallelism: int | None = None,
+) -> list[tuple[str, int, int, float]]:
+    """``model, fold, n_rows, rmse`` of each model, and the baseline, fitted on the other folds."""
+    ev, label = cache.ev, cache.ev.label
+    requests = [(s, k) for s in specs for k in folds_of(ev)]
+    fitted = dict(zip([(s.name, k) for s, k in requests], cache.fit_all(requests, parallelism)))
+    columns = {name: prediction_column(name, label) for name in [*(s.name for s in specs), BASELINE]}
+    rows = []
+    for k in folds_of(ev):
+        rest, held = ev.train.where(F.col("fold") != k), ev.train.where(F.col("fold") == k)
+        held = group_mean_predictions(rest, held, baseline_key, label, columns[BASELINE])
+        held = score(held, {s.name: fitted[(s.name, k)] for s in specs}, label)
+        found = held.agg(F.count(F.lit(1)).alias("__n"), *[rmse(label, c).alias(n) for n, c in columns.items()]).first()
+        rows += [(name, int(k), int(found["__n"]), found[name]) for name in columns]
+    return rows
+
+
 @dataclass
 class Comparison:
     metrics: DataFrame
@@ -430,6 +490,7 @@ def compare_models(
     ev = cache.ev
     label = ev.label
     spark = ev.data.sparkSession
+    # Every fit is submitted at once; the fold errors below then read theirs.
     folds = folds_of(ev) if with_cv else []
     requests = [(s, None) for s in specs] + [(s, k) for s in specs for k in folds]
     fitted = dict(zip([(s.name, k) for s, k in requests], cache.fit_all(requests, parallelism)))
@@ -449,25 +510,7 @@ def compare_models(
     n_train = by_split[False]["__n"] if False in by_split else 0
     n_test = by_split[True]["__n"] if True in by_split else 0
 
-    fold_rows = []
-    if folds:
-        parts = []
-        for k in folds:
-            held = ev.train.where(F.col("fold") == k)
-            part = group_mean_predictions(ev.train.where(F.col("fold") != k), held, baseline_key, label, base_col)
-            part = score(part, {s.name: fitted[(s.name, k)] for s in specs}, label)
-            parts.append(part.select("fold", label, *pred_cols.values()))
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        per_fold = (
-            union.groupBy("fold")
-            .agg(F.count(F.lit(1)).alias("__n"), *[rmse(label, c).alias(n) for n, c in pred_cols.items()])
-            .collect()
-        )
-        for r in per_fold:
-            for name in pred_cols:
-                fold_rows.append((name, int(r["fold"]), int(r["__n"]), r[name]))
+    fold_rows = fold_errors(cache, specs, baseline_key, parallelism) if with_cv else []
     cv = {}
     for name in pred_cols:
         values = [row[3] for row in fold_rows if row[0] == name]
@@ -489,7 +532,7 @@ def compare_models(
         rows, "model string, n_train bigint, n_test bigint, train_rmse double, test_rmse double, cv_rmse double"
     )
     fold_metrics = (
-        spark.createDataFrame(fold_rows, "model string, fold int, n_rows bigint, rmse double") if fold_rows else None
+        spark.createDataFrame(fold_rows, FOLD_SCHEMA) if fold_rows else None
     )
     return Comparison(
         metrics=metrics,
