@@ -71,8 +71,8 @@ def to_postfix(expression: str) -> list[str]:
             after_name = True
         else:
             break
-    if not after_name and waiting and waiting[-1] in _BINDS:
-        waiting.pop()
+    while waiting and not after_name:  # brackets without content, and the operator before them
+        after_name = waiting.pop() in _BINDS
     return out + [t for t in reversed(waiting) if t != "("]
 
 

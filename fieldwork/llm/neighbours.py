@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.llm.texts import read_table
-from fieldwork.llm.vectors import matrix, stored, usable_vectors
+from fieldwork.llm.texts import read_table, stored
+from fieldwork.llm.vectors import matrix, usable_vectors
 
 NEAREST = 5
 #: Vectors that the rotation and the radius are learnt from, and queries among them.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -35,9 +36,11 @@ _CROSSING = re.compile(f"[^{MARK}]{MARK}|[{_LATIN}][^{_LATIN}]|[^{_LATIN}{MARK}]
 #: How much worse than the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
 #: Words remembered by a task.
-MAX_WORDS = 400_000
-#: Texts cut into words, and characters of new words cut into pieces, at once.
-TEXTS_AT_ONCE, BLOCK_CHARS = 500, 100_000
+MAX_WORDS = 100_000
+#: Characters of text cut into words, and of new words cut into pieces, at once.
+TEXT_CHARS, BLOCK_CHARS = 500_000, 50_000
+#: Words of more bytes are cut one at a time.
+LONG_WORD = 1000
 
 
 @dataclass(frozen=True)
@@ -143,6 +146,8 @@ class Encoder:
         self.mark = self.byte_ids[list(_MARK)].tobytes()
         self.known: dict[str, bytes] = {}
         self.words = _WORD if vocabulary.by_word else _WHOLE
+        self.trie = [array("i", part.tobytes()) for part in (vocabulary.base, vocabulary.check, vocabulary.ids)]
+        self.scores = array("d", vocabulary.scores.tobytes())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. White-space markers in a text itself become byte pieces."""
@@ -158,6 +163,9 @@ class Encoder:
     def learn(self, words: list[str]) -> None:
         block, size = [], 0
         for word in words:
+            if len(word) > LONG_WORD:
+                self.known[word] = self.best_pieces_of_one(word.encode())
+                continue
             block.append(word)
             size += len(word)
             if size >= BLOCK_CHARS:
@@ -166,6 +174,29 @@ class Encoder:
         if block:
             self.known.update(zip(block, self.best_pieces([w.encode() for w in block])))
 
+    def best_pieces_of_one(self, word: bytes) -> bytes:
+        """As ``best_pieces`` for a single word, in time and memory that grow with its length alone."""
+        base, check, ids = self.trie
+        scores, n = self.scores, len(word)
+        best, chosen, lengths = array("d", bytes(8 * (n + 1))), array("i", bytes(4 * n)), array("i", bytes(4 * n))
+        for start in range(n - 1, -1, -1):
+            top, piece, length = self.unknown + best[start + 1], self.vocabulary.byte_ids[word[start]], 1
+            state, at = 0, start
+            while at < n:
+                following = base[state] + word[at]
+                if check[following] != state:
+                    break
+                state, at = following, at + 1
+                found = ids[state]
+                if found >= 0 and ((total := scores[found] + best[at]) > top or at == start + 1):
+                    top, piece, length = total, found, at - start
+            best[start], chosen[start], lengths[start] = top, piece, length
+        out, at = array("i"), 0
+        while at < n:
+            out.append(chosen[at])
+            at += lengths[at]
+        return out.tobytes()
+
     def best_pieces(self, words: list[bytes]) -> list[bytes]:
         """The ids of the best pieces of each word, found for all words at once."""
         v, n = self.vocabulary, sum(map(len, words))
@@ -232,14 +263,15 @@ def encode_texts(vocabulary: Vocabulary) -> Callable[[str], Column]:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            texts, ids = [t or "" for t in batch], []
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                ids += encoder.encode(texts[at : at + TEXTS_AT_ONCE])
-            yield pd.DataFrame({
-                "ids": ids,
-                "log_score": [float(vocabulary.scores[i].sum()) for i in ids],
-                "restored": [decode(vocabulary.pieces, i) == t for i, t in zip(ids, texts)],
-            })
+            # The ids take more memory than the texts, so they are handed over in parts.
+            for _, part in batch.groupby(batch.str.len().fillna(0).cumsum().to_numpy() // TEXT_CHARS):
+                texts = [t or "" for t in part]
+                ids = encoder.encode(texts)
+                yield pd.DataFrame({
+                    "ids": ids,
+                    "log_score": [float(vocabulary.scores[i].sum()) for i in ids],
+                    "restored": [decode(vocabulary.pieces, i) == t for i, t in zip(ids, texts)],
+                })
 
     return F.pandas_udf(run, "ids array<int>, log_score double, restored boolean")
 

@@ -28,13 +28,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.llm.bwt import common_prefix_groups
-from fieldwork.llm.texts import read_table
+from fieldwork.llm.texts import read_table, stored
 
 LENGTH = 100
-GRAM = 40
+GRAM = 32
 #: Bytes of text hashed at once, and of cells compared at once unless one name has more.
 HASH_BYTES, MERGE_BYTES = 1 << 17, 1 << 17
 ROWS_AT_ONCE = 20_000
+#: A cell's place is its start times this, plus its number of windows, which can't reach it.
+PLACE = 128
 NO_ID = -(1 << 63)
 
 _FACTOR = 0xD6E8FEB86659FD93
@@ -66,15 +68,15 @@ def _least_within(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_cells(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Cells of some texts: number of the text, name, hash of the cell, start and count of windows."""
+    """Cells of some texts: number of the text, name, hash of the cell, and place."""
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
     joined = b"".join(texts)
     if len(joined) < LENGTH:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(4))
     # A gram's place in the low half: of equal grams the first names the window, and a cell ends where
     # another gram takes over. So equal windows never share a cell, not even in periodic text.
-    grams = _gram_hashes(np.frombuffer(joined, dtype=np.uint8), GRAM)
-    grams = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
+    hashes = _gram_hashes(np.frombuffer(joined, dtype=np.uint8), GRAM)
+    grams = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     names = _least_within(grams, LENGTH - GRAM + 1)
     begins = np.cumsum(lengths) - lengths
     new = np.empty(len(names), dtype=bool)
@@ -87,13 +89,12 @@ def find_cells(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     inside = ends > starts
     text, starts, ends = text[inside], starts[inside], ends[inside]
     view, tail = memoryview(joined), LENGTH - 1
-    hashes = [xxhash.xxh64_intdigest(view[a : b + tail]) for a, b in zip(starts.tolist(), ends.tolist())]
+    cells = [xxhash.xxh64_intdigest(view[a : b + tail]) for a, b in zip(starts.tolist(), ends.tolist())]
     return (
         text,
-        (names[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32),
-        np.array(hashes, dtype=np.uint64).view(np.int64),
-        starts - begins[text],
-        ends - starts,
+        hashes[names[starts] & np.uint64(0xFFFFFFFF)].view(np.int64),
+        np.array(cells, dtype=np.uint64).view(np.int64),
+        (starts - begins[text]) * PLACE + ends - starts,
     )
 
 
@@ -101,9 +102,9 @@ def _cells_of_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sizes = batch["text"].map(len).cumsum() // HASH_BYTES
         for _, part in batch.groupby(sizes.to_numpy()):
-            text, name, cell, start, n = find_cells(part["text"].tolist())
+            text, name, cell, place = find_cells(part["text"].tolist())
             ids, hashes = part["id"].to_numpy()[text], part["text_hash"].to_numpy()[text]
-            yield pd.DataFrame({"name": name, "cell": cell, "id": ids, "text_hash": hashes, "start": start, "n": n})
+            yield pd.DataFrame({"name": name, "cell": cell, "id": ids, "text_hash": hashes, "place": place})
 
 
 def _cut_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,8 +114,8 @@ def _cut_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text, cells, doc, text_hash in zip(batch["text"], batch["cells"], batch["id"], batch["text_hash"]):
             for c in cells:
-                start = c["start"]
-                rows.append((c["name"], start, text[start : start + c["n"] + LENGTH - 1], doc, text_hash))
+                start, n = divmod(c["place"], PLACE)
+                rows.append((c["name"], start, text[start : start + n + LENGTH - 1], doc, text_hash))
                 if len(rows) == ROWS_AT_ONCE:
                     yield pd.DataFrame(rows, columns=names)
                     rows = []
@@ -179,7 +180,7 @@ def _compare_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         waiting.append(batch)
         size += int(batch["bytes"].map(len).sum())
-        if size < MERGE_BYTES:
+        if size < MERGE_BYTES or waiting[0]["name"].iat[0] == batch["name"].iat[-1]:
             continue
         cells = pd.concat(waiting, ignore_index=True)
         names = cells["name"].to_numpy()
@@ -205,24 +206,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("id", "text_hash", "text")
     cells = texts.where(F.octet_length("text") >= LENGTH).mapInPandas(
-        _cells_of_rows, "name int, cell long, id long, text_hash int, start int, n int"
+        _cells_of_rows, "name long, cell long, id long, text_hash int, place long"
     )
     by_name = Window.partitionBy("name")
     judged = (
         cells.repartition("name")
-        .withColumn("nth", F.dense_rank().over(Window.partitionBy("name", "cell").orderBy("id", "start")))
+        .withColumn("nth", F.dense_rank().over(Window.partitionBy("name", "cell").orderBy("id", "place")))
         .withColumn("several", F.min("cell").over(by_name) != F.max("cell").over(by_name))
         .where("nth > 1 or several")
     )
+    start = F.floor(F.col("place") / PLACE)
+    end = start + F.col("place") % PLACE + LENGTH - 1
     # One list per document: whole cells to remove, and cells to compare.
-    listed = judged.groupBy("id", "text_hash").agg(
-        F.collect_list(F.when(F.col("nth") > 1, F.struct("start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end")))).alias("spans"),
-        F.collect_list(F.when(F.col("nth") == 1, F.struct("name", "start", "n"))).alias("cells"),
+    listed = stored(
+        judged.groupBy("id", "text_hash").agg(
+            F.collect_list(F.when(F.col("nth") > 1, F.struct(start.cast("int").alias("start"), end.cast("int").alias("end")))).alias("spans"),
+            F.collect_list(F.when(F.col("nth") == 1, F.struct("name", "place"))).alias("cells"),
+        )
     )
     whole = listed.select("id", "text_hash", F.explode("spans").alias("span")).select("id", "text_hash", "span.*")
     compared = (
         docs.join(listed.where(F.size("cells") > 0).drop("spans"), ["id", "text_hash"])
-        .mapInPandas(_cut_cells, "name int, start int, bytes binary, id long, text_hash int")
+        .mapInPandas(_cut_cells, "name long, start int, bytes binary, id long, text_hash int")
         .repartition("name")
         .sortWithinPartitions("name")
         .mapInPandas(_compare_cells, "id long, text_hash int, start int, end int")

@@ -1,17 +1,12 @@
-"""What the operators on embeddings share: usable vectors, matrices of a batch, stored tables."""
+"""What the operators on embeddings share: usable vectors, and matrices of a batch."""
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.session import checkpoint_root
-
 
 def usable_vectors(table: DataFrame) -> DataFrame:
     """``vec_id, vector`` (doubles) of each row whose vector has only finite entries.
@@ -30,11 +25,3 @@ def matrix(column: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """The lists of a column, all of one length, as the rows of a matrix."""
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared checkpoint folder and read again, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = posixpath.join(checkpoint_root(spark), f"rows-{uuid.uuid4().hex}")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

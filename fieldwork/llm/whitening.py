@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.texts import read_table
-from fieldwork.llm.vectors import matrix, stored, usable_vectors
+from fieldwork.llm.texts import read_table, stored
+from fieldwork.llm.vectors import matrix, usable_vectors
 
 GRID = 256
 COMPONENTS = 4
@@ -46,13 +46,15 @@ def refined_eigenvectors(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     scale = float(np.abs(symmetric).max(initial=0.0)) or 1.0
     a = symmetric.astype(np.longdouble) / scale
     x = np.linalg.eigh(a.astype(np.float32))[1].astype(np.longdouble)
-    norm = np.sqrt((a * a).sum())
+    norm, last = np.sqrt((a * a).sum()), np.inf
     for _ in range(MAX_ROUNDS):
         off = np.eye(len(a)) - x.T @ x  # how far the vectors are from orthonormal
         s = x.T @ a @ x
+        s = (s + s.T) / 2
         values = np.diag(s) / (1 - np.diag(off))
         error = s - np.diag(values)
-        alike = 2 * (np.sqrt((error * error).sum()) + norm * np.sqrt((off * off).sum()))
+        # Below the floor, rounding alone would turn the vectors of two values into each other.
+        alike = max(2 * (np.sqrt((error * error).sum()) + norm * np.sqrt((off * off).sum())), 1e-8 * norm)
         gaps = values[None, :] - values[:, None]
         apart = np.abs(gaps) > alike
         change = np.where(apart, (s + values[None, :] * off) / np.where(apart, gaps, 1), off / 2)
@@ -63,8 +65,11 @@ def refined_eigenvectors(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             size = np.abs(small).max()
             if size > 0:
                 x[:, cluster] = part @ np.linalg.eigh((small / size).astype(np.float64))[1]
-        if np.abs(change).max(initial=0) < np.finfo(np.float64).eps / 8:
+        largest = np.abs(change).max(initial=0)
+        # What still moves without growing smaller is rounding.
+        if largest < np.finfo(np.float64).eps / 8 or last / 2 < largest < 1e-8:
             break
+        last = largest
     x = x / np.sqrt((x * x).sum(axis=0))
     values = ((x * (a @ x)).sum(axis=0) * scale).astype(np.float64)
     order = np.argsort(-values, kind="stable")

@@ -224,3 +224,28 @@ def test_pieces_have_the_best_score(vocabulary):
                 if (piece := ids.get(data[start:end])) is not None:
                     best[end] = max(best[end], best[start] + vocabulary.scores[piece])
         assert vocabulary.scores[encoder.encode([text])[0]].sum() == pytest.approx(best[-1])
+
+
+def test_any_licence_expression_can_be_read():
+    """Made-up expressions, most of them broken."""
+    rng = random.Random(5)
+    tokens = ["(", ")", "AND", "OR", "WITH", "MIT", "GPL-3.0", "Classpath-exception-2.0"]
+    for _ in range(20_000):
+        expression = " ".join(rng.choices(tokens, k=rng.randint(0, 9)))
+        postfix = licenses.to_postfix(expression)
+        licenses.is_permissive(postfix)
+        names = sum(t not in ("and", "or", "with") for t in postfix)
+        assert names == len(postfix) - names + 1 or not postfix, expression
+    assert licenses.to_postfix("MIT AND (") == ["mit"]
+    assert licenses.to_postfix("MIT OR (Apache-2.0 AND (") == ["mit", "apache-2.0", "or"]
+
+
+def test_long_words_are_cut_like_short_ones():
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = pieces.Encoder(vocabulary)
+    rng = random.Random(6)
+    for _ in range(500):
+        word = "".join(rng.choices("abdeinort▁éß中😀\x00", k=rng.randint(1, 60))).encode()
+        assert encoder.best_pieces([word]) == [encoder.best_pieces_of_one(word)]
+    text = "".join(rng.choices("abdeinort", k=300_000))
+    assert pieces.decode(vocabulary.pieces, encoder.encode([text])[0]) == text
