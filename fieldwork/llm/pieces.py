@@ -36,9 +36,9 @@ _CROSSING = re.compile(f"[^{MARK}]{MARK}|[{_LATIN}][^{_LATIN}]|[^{_LATIN}{MARK}]
 #: How much worse than the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
 #: Words remembered by a task.
-MAX_WORDS = 100_000
+MAX_WORDS = 250_000
 #: Characters of text cut into words, and of new words cut into pieces, at once.
-TEXT_CHARS, BLOCK_CHARS = 500_000, 50_000
+TEXT_CHARS, BLOCK_CHARS = 1_000_000, 100_000
 #: Words of more bytes are cut one at a time.
 LONG_WORD = 1000
 
