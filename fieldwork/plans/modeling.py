@@ -22,11 +22,12 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.operators.boosting import UNLIMITED_DEPTH, BoostedTrees
 from fieldwork.operators.cleaning import bounded_broadcast
 from fieldwork.operators.encoding import IndicatorEncoder, IndicatorEncoderModel, PopulationScaler
 from fieldwork.operators.splitting import assign_folds, assign_test_rows
@@ -156,10 +157,9 @@ def build_regressor(spec: ModelSpec, features_col: str, label: str, prediction_c
     """The MLlib estimator for ``spec``.
 
     Lasso minimises RSS/2n + alpha * L1 on the already standardised
-    features (``standardization=False``). Boosting on squared loss fits each
-    tree to twice the residual, so the shrinkage per tree is
-    ``learning_rate / 2``. Leaves keep at least ``min_samples_leaf`` rows
-    (MLlib has no separate split minimum); depth is capped at 30.
+    features (``standardization=False``). In forests, leaves keep at least
+    ``min_samples_leaf`` rows (MLlib has no separate split minimum) and depth is
+    capped at 30; boosting keeps to all settings.
     """
     p = spec.params
     common = {"featuresCol": features_col, "labelCol": label, "predictionCol": prediction_col}
@@ -191,15 +191,14 @@ def build_regressor(spec: ModelSpec, features_col: str, label: str, prediction_c
             **common,
         )
     if spec.kind == "boosting":
-        return GBTRegressor(
-            maxIter=int(p.get("n_estimators", 100)),
-            maxDepth=_depth(p.get("max_depth", 3)),
-            stepSize=float(p.get("learning_rate", 0.1)) / 2.0,
-            featureSubsetStrategy=_subset_strategy(p.get("max_features", "all")),
-            minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
-            lossType="squared",
+        return BoostedTrees(
+            rounds=int(p.get("n_estimators", 100)),
+            maxDepth=UNLIMITED_DEPTH if p.get("max_depth", 3) is None else int(p.get("max_depth", 3)),
+            learningRate=float(p.get("learning_rate", 0.1)),
+            featureSubset=_subset_strategy(p.get("max_features", "all")),
+            minSplit=int(p.get("min_samples_split", 2)),
+            minLeaf=int(p.get("min_samples_leaf", 1)),
             maxBins=MAX_BINS,
-            checkpointInterval=10,
             seed=seed,
             **common,
         )

@@ -71,12 +71,15 @@ def _mllib_key(kind: str, setting: dict) -> tuple:
     reg = MD.build_regressor(spec, "features", MD.LABEL, "prediction")
     keep = [
         "numTrees",
-        "maxIter",
+        "rounds",
         "maxDepth",
         "featureSubsetStrategy",
         "minInstancesPerNode",
         "bootstrap",
-        "stepSize",
+        "learningRate",
+        "featureSubset",
+        "minSplit",
+        "minLeaf",
     ]
     return tuple((k, reg.getOrDefault(k)) for k in keep if reg.hasParam(k))
 
