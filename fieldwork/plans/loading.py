@@ -8,6 +8,8 @@ version commits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwork.session import table_path
@@ -29,3 +31,13 @@ def ingest_time_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(spark, "ingested", "time_segments"),
         fmt="parquet",
     )
+
+
+def ingest_csv_extracts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Load CSV job extracts, whatever the order of their columns, into one jobs table.
+
+    All files load together as a new version of the table, so a file that lacks a
+    column or holds a value of the wrong type leaves the earlier version in place,
+    and loading again never adds rows.
+    """
+    return ingest(spark, paths, "jobs", table_path(spark, "ingested", "jobs_from_csv"), fmt="csv")

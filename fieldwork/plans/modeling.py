@@ -394,6 +394,12 @@ class FitCache:
             return [f.result() for f in futures]
 
 
+def concurrently(tasks: Sequence[Callable], spark: SparkSession, parallelism: int | None = None) -> list:
+    """The results of ``tasks``, some of which run their Spark jobs at once."""
+    with ThreadPoolExecutor(max_workers=parallelism or default_parallelism(spark)) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def fit_many(requests: Sequence[tuple["FitCache", ModelSpec, int | None]], parallelism: int | None = None) -> list:
     """Fit (cache, spec, fold) requests from several evaluation tables at once."""
     if not requests:

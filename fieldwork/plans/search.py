@@ -130,7 +130,7 @@ def random_search(
         return MD.model_pipeline(spec, search_ev.names, search_ev.label).fit(train)
 
     requests = [(key, k) for key in keys for k in range(1, SEARCH_FOLDS + 1)]
-    fitted = _concurrent([lambda key=key, k=k: fit_fold(key, k) for key, k in requests], parallelism, spark)
+    fitted = MD.concurrently([lambda key=key, k=k: fit_fold(key, k) for key, k in requests], spark, parallelism)
     scores = []
     for (key, k), model in zip(requests, fitted):
         held = search_ev.train.where(F.col("search_fold") == k)
@@ -177,14 +177,6 @@ def random_search(
     return result, MD.full_model(ev, model)
 
 
-def _concurrent(tasks, parallelism, spark):
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=parallelism or MD.default_parallelism(spark)) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def _report(spark: SparkSession, name: str, kind: str, result: SearchResult, model) -> DataFrame:
     save_model(spark, model, table_path(spark, "models", f"search_{name}"))
     write_table(result.trials, table_path(spark, "search", name))

@@ -42,8 +42,8 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column."""
 
 
-def _check_columns(columns: Sequence[str], schema: T.StructType, source: str) -> None:
-    missing = [f.name for f in schema.fields if f.name not in columns]
+def _check_names(columns: Sequence[str], wanted: Sequence[str], source: str) -> None:
+    missing = [name for name in wanted if name not in columns]
     if missing:
         raise SchemaMismatch(f"{source} lacks required columns: {', '.join(missing)}")
 
@@ -55,7 +55,7 @@ def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataF
     instead of becoming null; NaN in floating columns becomes null; a column
     that must never be null fails the load when it holds a null.
     """
-    _check_columns(df.columns, schema, source)
+    _check_names(df.columns, schema.fieldNames(), source)
     required = set(REQUIRED_NOT_NULL.get(_schema_name(schema), []))
     out = []
     for field in schema.fields:
@@ -86,12 +86,29 @@ def _schema_name(schema: T.StructType) -> str:
     return ""
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
-    """CSV files with a header, every column as text, cells kept as written.
+def _csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """The files under ``paths`` by their first line, found in one pass over all files."""
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        "value",
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    by_header: dict[str, list[str]] = {}
+    for row in first.toLocalIterator():
+        by_header.setdefault(row.header, []).append(row.file)
+    return by_header
+
+
+def read_csv_text(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """CSV files with a header, every column as text, cells kept as written and empty ones null.
 
-    Columns are matched by name, whatever their order in each file; files with
-    different sets of columns fail the load. Without line breaks inside cells,
-    ``multi_line=False`` lets Spark split large files.
+    Columns are matched by name, whatever their order in each file. With
+    ``columns``, these are read and others ignored, and a file that lacks one
+    fails the load; without, all files must have the same. Where no cell holds a
+    line break, ``multi_line=False`` lets Spark split large files.
     """
     reader = (
         spark.read.option("header", True)
@@ -100,13 +117,16 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str], multi_line: b
         .option("escape", '"')
         .option("mode", "FAILFAST")
     )
-    listed = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths)).select("path")
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for row in listed.toLocalIterator():
-        by_header.setdefault(tuple(reader.csv(row.path).columns), []).append(row.path)
-    if not by_header:
-        return reader.csv(paths if isinstance(paths, str) else list(paths))
-    return reduce(DataFrame.unionByName, (reader.csv(files) for files in by_header.values()))
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    parts = []
+    for files in _csv_headers(spark, paths).values():
+        part = reader.csv(files)
+        if columns is not None:
+            _check_names(part.columns, columns, files[0])
+            part = part.select(*columns)
+        parts.append(part)
+    whole = reduce(DataFrame.unionByName, parts) if parts else reader.csv(paths)
+    return whole.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in whole.columns))
 
 
 # ---------------------------------------------------------------------------
@@ -235,7 +255,7 @@ def load_extract(
     ``parquet`` and conform them to the declared schema (lazy)."""
     schema = SCHEMAS[table]
     if fmt == "csv":
-        raw = read_csv_text(spark, paths)
+        raw = read_csv_text(spark, paths, schema.fieldNames())
     elif fmt == "xlsx":
         raw = read_workbooks_text(spark, paths, schema, sheet)
     elif fmt == "parquet":

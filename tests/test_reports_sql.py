@@ -38,6 +38,8 @@ CASES = [
     ("group_mean_baseline", R.group_mean_baseline, R.GROUP_MEAN_BASELINE_SQL),
     ("prepare_measured_jobs", P.prepare_measured_jobs, R.PREPARE_MEASURED_SQL),
     ("worker_work_minutes", I.worker_work_minutes, I.WORKER_WORK_MINUTES_SQL),
+    ("contractor_overrun_share", I.contractor_overrun_share, I.CONTRACTOR_OVERRUN_SHARE_SQL),
+    ("duration_drivers", I.duration_drivers, I.DURATION_DRIVERS_SQL),
     ("equipment_duration_drift", I.equipment_duration_drift, I.EQUIPMENT_DURATION_DRIFT_SQL),
 ]
 
