@@ -82,9 +82,15 @@ def predict_every_job_type(spark: SparkSession, data_dir: str, forest: MD.ModelS
     for of, cache in caches.items():
         ev = cache.ev
         tested = MD.group_mean_predictions(ev.train, ev.test, "businessEquipmentID", MD.LABEL, "baseline")
-        by_forest, by_mean = MD.score(tested, {FOREST.name: fits[of]}).agg(
-            MD.rmse(MD.LABEL, MD.prediction_column(forest.name)), MD.rmse(MD.LABEL, "baseline")
-        ).first()
+        low, high = ev.train.agg(F.min(MD.LABEL), F.max(MD.LABEL)).first()
+        # With a handful of rows, a tree's bootstrap sample may be empty, and such a tree predicts 0.
+        within = F.greatest(F.lit(low), F.least(F.lit(high), F.col(MD.prediction_column(forest.name))))
+        by_forest, by_mean = (
+            MD.score(tested, {forest.name: fits[of]})
+            .withColumn("forest", within)
+            .agg(MD.rmse(MD.LABEL, "forest"), MD.rmse(MD.LABEL, "baseline"))
+            .first()
+        )
         better = by_forest < by_mean
         errors.append((of, by_forest, by_mean, forest.name if better else MD.BASELINE))
         asked = MD.group_mean_predictions(
@@ -95,7 +101,7 @@ def predict_every_job_type(spark: SparkSession, data_dir: str, forest: MD.ModelS
             model = MD.full_model(ev, fits[of])
             save_model(spark, model, table_path(spark, "models", "job_types", folder))
             known = F.col("amount").isNotNull() & F.col("businessEquipmentID").isNotNull()
-            parts.append(_predictions(model.transform(asked.where(known)), forest.name, MD.prediction_column(forest.name)))
+            parts.append(_predictions(model.transform(asked.where(known)).withColumn("forest", within), forest.name, "forest"))
             asked = asked.where(~known)
         else:
             means = ev.train.groupBy("businessEquipmentID").agg(F.avg(MD.LABEL).alias("mean_hours"))
