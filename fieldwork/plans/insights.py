@@ -11,7 +11,7 @@ month present, to spot equipment whose jobs are getting slower.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.columns import duration_micros, floor_minutes, site_area
@@ -234,3 +234,58 @@ SELECT job_type, factor, n AS n_jobs, 1 - rest / nullif(total, 0) AS share_expla
 FROM summed
 """
 )
+
+
+PHRASE_WORDS = 3
+MIN_PHRASE_JOBS = 10
+
+
+def phrases(words: Column, longest: int = PHRASE_WORDS) -> Column:
+    """The distinct runs of one to ``longest`` consecutive words, joined by single spaces."""
+
+    def of_length(n: int) -> Column:
+        starting = F.transform(words, lambda _, i: F.array_join(F.slice(words, i + 1, n), " "))
+        return F.slice(starting, 1, F.greatest(F.size(words) - (n - 1), F.lit(0)))
+
+    return F.array_distinct(F.flatten(F.array(*(of_length(n) for n in range(1, longest + 1)))))
+
+
+def delay_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and short phrases in crew notes, with how much longer than usual their jobs took.
+
+    Usual is the mean of the job's type and equipment. A phrase counts once for each
+    job, so only partial sums for each phrase are shuffled, however common it is.
+    """
+    jobs = Tables(spark, data_dir).jobs.select("status", "equipmentName", "businessEquipmentID", "workTime", "notes")
+    noted = trimmed_jobs(jobs).where("notes is not null")
+    words = F.regexp_extract_all(F.lower("notes"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    rows = noted.select((F.col("workTime") - F.col("workTime_mean")).alias("excess"), words.alias("words"))
+    found = rows.select("excess", F.explode(phrases(F.col("words"))).alias("phrase")).groupBy("phrase")
+    n_jobs = F.count(F.lit(1))
+    return found.agg(
+        n_jobs.alias("n_jobs"),
+        F.avg("excess").alias("excess_hours"),
+        (F.stddev_samp("excess") / F.sqrt(n_jobs)).alias("std_error"),
+    ).where(F.col("n_jobs") >= MIN_PHRASE_JOBS)
+
+
+DELAY_PHRASES_SQL = (
+    "WITH"
+    + TRIMMED_CTES_SQL
+    + r""",
+usual AS (
+  SELECT equipmentName, businessEquipmentID, avg(workTime) AS mean_hours FROM trimmed GROUP BY ALL
+),
+noted AS (
+  SELECT jobID, workTime - mean_hours AS excess, regexp_extract_all(lower(notes), '[\p{L}\p{M}\p{Nd}]+') AS words
+  FROM trimmed JOIN usual USING (equipmentName, businessEquipmentID) WHERE notes IS NOT NULL
+),
+placed AS (SELECT jobID, excess, words, unnest(range(1, len(words) + 1)) AS i FROM noted),
+phrased AS (
+  SELECT DISTINCT jobID, excess, array_to_string(words[i : i + n - 1], ' ') AS phrase
+  FROM placed, (SELECT unnest([1, 2, 3]) AS n) WHERE i + n - 1 <= len(words)
+)
+SELECT phrase, count(*) AS n_jobs, avg(excess) AS excess_hours, stddev_samp(excess) / sqrt(count(*)) AS std_error
+FROM phrased GROUP BY phrase HAVING count(*) >= 10
+"""
+)

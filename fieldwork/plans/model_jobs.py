@@ -106,15 +106,7 @@ def combined_models(spark: SparkSession, data_dir: str) -> MD.FitCache:
         for cache in (slickline_models(spark, data_dir), water_models(spark, data_dir)):
             parts.append(cache.ev.data.select(*PREPARED_COLUMNS, "is_test"))
         union = parts[0].unionByName(parts[1])
-        encoder = MD.fit_encoder(union, MD.COMBINED_FEATURES)
-        data = (
-            encoder.transform(union)
-            .withColumn("fold", F.lit(None).cast("int"))
-            .repartition(max(1, union.rdd.getNumPartitions()), "jobID")
-            .sortWithinPartitions("jobID")
-            .checkpoint(eager=True)
-        )
-        return MD.Evaluation(data, encoder, MD.COMBINED_FEATURES, MD.feature_names(MD.COMBINED_FEATURES, encoder), MD.LABEL)
+        return MD.keep_split(union, MD.COMBINED_FEATURES)
 
     return _registered(spark, data_dir, "combined", build)
 
@@ -298,18 +290,22 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("jobID", F.col(MD.prediction_column(FOREST)).alias("prediction"))
 
 
-def predict_open_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted hours for slickline jobs not yet complete, from facts known
-    at creation (amount, equipment, region, month). Writes the predictions."""
-    model = _saved_forest(spark, data_dir)
-    jobs = Tables(spark, data_dir).jobs
+def open_slickline_jobs(jobs: DataFrame) -> DataFrame:
+    """Slickline jobs not yet complete, with what the models use of them."""
     open_jobs = jobs.where((F.col("equipmentName") == F.lit(SLICKLINE)) & not_equal_null_safe("status", COMPLETE))
-    rows = bucket_by_vocabulary(
+    return bucket_by_vocabulary(
         open_jobs.select("jobID", "amount", "businessEquipmentID", "businessRegionID", "createdDate"),
         "businessRegionID",
         top_regions(jobs).select("businessRegionID"),
         "region",
     ).withColumn("job_month", F.month("createdDate"))
+
+
+def predict_open_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted hours for slickline jobs not yet complete, from facts known
+    at creation (amount, equipment, region, month). Writes the predictions."""
+    model = _saved_forest(spark, data_dir)
+    rows = open_slickline_jobs(Tables(spark, data_dir).jobs)
     known = F.col("amount").isNotNull() & F.col("businessEquipmentID").isNotNull()
     scored = model.transform(rows.where(known)).select(
         "jobID", F.col(MD.prediction_column(FOREST)).alias("predicted_hours")
@@ -356,7 +352,7 @@ SLICKLINE_SETS = {
 WATER_SETS = {"with_volume": MD.WATER_FEATURES, "no_volume": MD.WATER_FEATURES.without("volume")}
 
 
-def _test_rmse(cache: MD.FitCache, specs) -> dict[str, float]:
+def errors_on_test_rows(cache: MD.FitCache, specs) -> dict[str, float]:
     models = dict(zip([s.name for s in specs], cache.fit_all([(s, None) for s in specs])))
     base_col = MD.prediction_column(MD.BASELINE)
     rows = MD.group_mean_predictions(cache.ev.train, cache.ev.test, "businessEquipmentID", MD.LABEL, base_col)
@@ -385,7 +381,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     MD.fit_many([(cache, s, None) for _, _, cache, specs in plans for s in specs])
     rows = []
     for job_type, set_name, cache, specs in plans:
-        for model, value in _test_rmse(cache, specs).items():
+        for model, value in errors_on_test_rows(cache, specs).items():
             rows.append((job_type, set_name, model, len(cache.ev.names), value))
     return spark.createDataFrame(rows, "job_type string, feature_set string, model string, n_features int, test_rmse double")
 

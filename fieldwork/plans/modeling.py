@@ -296,6 +296,19 @@ def evaluation_table(
     return Evaluation(data, encoder, features, feature_names(features, encoder), label)
 
 
+def keep_split(rows: DataFrame, features: FeatureSet, label: str = LABEL) -> Evaluation:
+    """An evaluation of prepared rows that already tell their part in ``is_test``."""
+    encoder = fit_encoder(rows, features)
+    data = (
+        encoder.transform(rows)
+        .withColumn("fold", F.lit(None).cast("int"))
+        .repartition(max(1, rows.rdd.getNumPartitions()), "jobID")
+        .sortWithinPartitions("jobID")
+        .checkpoint(eager=True)
+    )
+    return Evaluation(data, encoder, features, feature_names(features, encoder), label)
+
+
 # ---------------------------------------------------------------------------
 # Baseline: the training mean per equipment type
 

@@ -132,6 +132,11 @@ def prepare_job_types(
         regions = top_regions(jobs)
     rows = cleaned_jobs(jobs.select(*_JOB_COLUMNS, "status"), list(job_types)).drop("status")
     kept = trim_and_restat(rows, ["equipmentName", "businessEquipmentID"], "workTime")
+    return shape_jobs(kept, segments, regions, wrap_24h)
+
+
+def shape_jobs(kept: DataFrame, segments: DataFrame, regions: DataFrame, wrap_24h: bool = False) -> DataFrame:
+    """Chosen job rows, with the statistics of their group, as complete rows of the prepared table."""
     minutes = work_minutes(segments, wrap_24h=wrap_24h)
     joined = kept.join(minutes, "jobID", "left")
     shaped = joined.select(
@@ -250,6 +255,7 @@ __all__ = [
     "prepare_slickline_jobs",
     "prepare_water_jobs",
     "prepared_table",
+    "shape_jobs",
     "top_regions",
     "trimmed_jobs",
 ]
