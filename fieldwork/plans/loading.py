@@ -1,6 +1,6 @@
-"""Loading the job extract and the time-tracking sheet into their tables.
+"""Loading job extracts and time-tracking sheets into their tables.
 
-Both jobs read the given table files, conform them to the declared schema
+The jobs read the given table files, conform them to the declared schema
 by column name with strict casts, and write a new version of the table. A
 missing column or a value of the wrong type fails the load before any
 version commits.
@@ -8,13 +8,16 @@ version commits.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwork.session import table_path
-from fieldwork.sources.ingest import ingest
-from fieldwork.sources.tables import table_file
+from fieldwork.sources.ingest import ingest, load_extract
+from fieldwork.sources.tables import table_file, write_tables_together
+
+TIME_SHEET = "time and latlong"
 
 
 def ingest_job_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +44,17 @@ def ingest_csv_extracts(spark: SparkSession, paths: str | Sequence[str]) -> Data
     and loading again never adds rows.
     """
     return ingest(spark, paths, "jobs", table_path(spark, "ingested", "jobs_from_csv"), fmt="csv")
+
+
+def ingest_workbooks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Load workbooks into both tables: jobs from each first sheet, time tracking from the sheet named for it.
+
+    ``paths`` are workbooks or folders of them. Both tables become current at the
+    same moment; a missing sheet or column, or a value of the wrong type, leaves
+    both earlier ones in place. Returns the loaded time segments.
+    """
+    tables = {
+        "jobs": load_extract(spark, paths, "jobs", "xlsx"),
+        "time_segments": load_extract(spark, paths, "time_segments", "xlsx", TIME_SHEET),
+    }
+    return spark.read.parquet(posixpath.join(write_tables_together(tables, table_path(spark, "ingested", "workbooks")), "time_segments"))

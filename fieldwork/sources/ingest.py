@@ -21,7 +21,9 @@ import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import reduce
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -36,6 +38,9 @@ _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 # Day zero of workbook date serial numbers (1900 date system).
 _SERIAL_EPOCH = datetime(1899, 12, 30)
+_SERIAL = re.compile(r"-?\d+(\.\d+)?")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_ROWS_PER_BATCH = 10_000
 
 
 class SchemaMismatch(ValueError):
@@ -141,8 +146,15 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _unescaped(text: str) -> str:
+    """Workbooks write characters that XML can't hold as ``_xHHHH_``."""
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string, without the reading aids of phonetic runs."""
+    aids = {t for run in el.iter(f"{{{_NS['m']}}}rPh") for t in run}
+    return _unescaped("".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t") if t not in aids))
 
 
 def _sheet_part(archive: zipfile.ZipFile, sheet: str | None) -> str:
@@ -160,82 +172,90 @@ def _sheet_part(archive: zipfile.ZipFile, sheet: str | None) -> str:
     raise SchemaMismatch(f"workbook sheet {chosen.get('name')!r} has no part")
 
 
-def decode_sheet(content: bytes, sheet: str | None = None) -> list[list[str | None]]:
+def _number(text: str | None) -> str | None:
+    """A number cell's digits, without the exponent or empty fraction that whole numbers may be stored with."""
+    if text and "e" in text.lower():
+        text = format(Decimal(text), "f")
+    return text and text.removesuffix(".0")
+
+
+def decode_sheet(content: bytes, sheet: str | None = None) -> Iterator[list[str | None]]:
     """Rows of one sheet as text cells; skipped cells are None.
 
     Shared strings, inline strings, booleans and numbers are read as the text
-    the cell holds; numbers keep the literal digits stored in the file.
+    the cell holds; numbers keep the digits stored in the file. Rows are parsed one
+    by one, so a long sheet isn't held as a tree.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in archive.namelist():
             root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in root.findall("m:si", _NS)]
-        root = ElementTree.fromstring(archive.read(_sheet_part(archive, sheet)))
-    rows: list[list[str | None]] = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for position, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            idx = _column_index(ref) if ref else position
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                is_el = c.find("m:is", _NS)
-                value = _text(is_el) if is_el is not None else None
-            elif kind == "b":
-                value = None if v is None else ("true" if v.text == "1" else "false")
-            else:
-                value = v.text if v is not None else None
-            cells[idx] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        with archive.open(_sheet_part(archive, sheet)) as part:
+            for _, row in ElementTree.iterparse(part):
+                if row.tag == f"{{{_NS['m']}}}row":
+                    yield _cells(row, shared)
+                    row.clear()
+
+
+def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for position, c in enumerate(row.findall("m:c", _NS)):
+        ref = c.get("r")
+        kind, v = c.get("t"), c.find("m:v", _NS)
+        stored = None if v is None else v.text
+        if kind == "s":
+            value = None if stored is None else shared[int(stored)]
+        elif kind == "inlineStr":
+            inline = c.find("m:is", _NS)
+            value = None if inline is None else _text(inline)
+        elif kind == "b":
+            value = None if stored is None else ("true" if stored == "1" else "false")
+        elif kind == "str":
+            value = None if stored is None else _unescaped(stored)
+        else:
+            value = _number(stored)
+        cells[_column_index(ref) if ref else position] = value
+    return [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
 
 
 def _serial_to_iso(text: str) -> str:
-    days = float(text)
-    micros = round(days * 86_400_000_000)
+    # A serial number is a binary fraction; its exact value is within a third of a microsecond.
+    micros = round(Decimal(float(text)) * 86_400_000_000)
     return (_SERIAL_EPOCH + timedelta(microseconds=micros)).isoformat(sep=" ")
 
 
 def read_workbooks_text(
     spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, sheet: str | None = None
 ) -> DataFrame:
-    """Workbook sheets as text columns named after the schema.
+    """Workbook sheets as text columns named after the schema; ``sheet`` None is each first sheet.
 
-    Each workbook is decoded in one task. Timestamp cells stored as date
-    serial numbers are turned into ISO text, so the strict cast reads them.
+    Each workbook is decoded in one task, and its rows leave the task in small
+    batches. Timestamp cells stored as date serial numbers are turned into ISO
+    text, so the strict cast reads them. Empty cells are null.
     """
+    fields = [(f.name, isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))) for f in schema.fields]
     names = schema.fieldNames()
-    timestamp_cols = {f.name for f in schema.fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))}
     out_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths)).select("path", "content")
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    files = reader.load(paths if isinstance(paths, str) else list(paths)).select("path", "content")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 rows = decode_sheet(bytes(content), sheet)
-                if not rows:
-                    continue
-                header = [h if h is not None else "" for h in rows[0]]
-                missing = [n for n in names if n not in header]
-                if missing:
-                    raise SchemaMismatch(f"{path} lacks required columns: {', '.join(missing)}")
-                index = {h: i for i, h in enumerate(header)}
-                records = []
-                for r in rows[1:]:
-                    rec = {}
-                    for n in names:
-                        i = index[n]
-                        v = r[i] if i < len(r) else None
-                        if v is not None and n in timestamp_cols and re.fullmatch(r"-?\d+(\.\d+)?", v):
-                            v = _serial_to_iso(v)
-                        rec[n] = v
-                    records.append(rec)
-                yield pd.DataFrame.from_records(records, columns=names)
+                header = [h or "" for h in next(rows, [])]
+                _check_names(header, names, path)
+                places = [(header.index(name), is_time) for name, is_time in fields]
+
+                def record(row: list[str | None]) -> list[str | None]:
+                    values = [(row[i] or None if i < len(row) else None, is_time) for i, is_time in places]
+                    return [_serial_to_iso(v) if v and is_time and _SERIAL.fullmatch(v) else v for v, is_time in values]
+
+                while part := [record(row) for row in islice(rows, _ROWS_PER_BATCH)]:
+                    # A row without any value is formatting, not data.
+                    part = [r for r in part if any(v is not None for v in r)]
+                    yield pd.DataFrame(part, columns=names, dtype=object)
 
     return files.mapInPandas(decode, out_schema)
 

@@ -160,6 +160,21 @@ def write_table(df: DataFrame, location: str, partition_by: list[str] | None = N
     return folder
 
 
+def write_tables_together(tables: dict[str, DataFrame], location: str) -> str:
+    """Write several tables as one new version at ``location``, each in a folder of its name.
+
+    The version commits once all of them are written, so readers find the new
+    tables together or the earlier ones. Returns the folder written.
+    """
+    folder = posixpath.join(location, f"{_VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(posixpath.join(folder, name))
+    spark = next(iter(tables.values())).sparkSession
+    fs, root, jvm = _hadoop_fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(root, _COMMITTED)).close()
+    return folder
+
+
 def latest_version(spark: SparkSession, location: str) -> str | None:
     """Folder of the newest committed version at ``location``, if any."""
     fs, root, jvm = _hadoop_fs(spark, location)

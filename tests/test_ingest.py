@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
-from fieldwork.plans.loading import ingest_job_extract, ingest_time_segments
+from fieldwork.plans.loading import ingest_job_extract, ingest_time_segments, ingest_workbooks
+from fieldwork.session import table_path
 from fieldwork.sources.ingest import SchemaMismatch, decode_sheet, ingest, load_extract
-from fieldwork.sources.tables import Tables, latest_version
+from fieldwork.sources.tables import Tables, latest_version, write_tables_together
 
 SEGMENT_HEADER = "recordedAt,jobID,timeTypeID,timeType,startTime,endTime,latitude,longitude,workerID"
 
@@ -110,9 +111,34 @@ def test_workbooks_decode_in_tasks(spark):
         header,
         [["2026-03-02 10:00:00", 6, 4, "Haul", 46082.5, None, None, None, 10]],
     )
-    assert decode_sheet(open(os.path.join(folder, "b.xlsx"), "rb").read())[1][5] is None
+    assert list(decode_sheet(open(os.path.join(folder, "b.xlsx"), "rb").read()))[1][5] is None
     df = load_extract(spark, os.path.join(folder, "*.xlsx"), "time_segments", "xlsx", sheet="time and latlong")
     rows = {r["jobID"]: r for r in df.collect()}
     assert rows[5]["timeType"] == "work" and rows[5]["latitude"] == 40.5
     assert rows[6]["endTime"] is None and rows[6]["startTime"].isoformat() == "2026-03-01T12:00:00"
     assert df.where(F.col("jobID").isNull()).count() == 0
+
+
+def test_failed_workbooks_leave_both_tables(spark):
+    """Made-up workbooks whose only sheet is the time sheet: jobs can't load from it, so neither table changes."""
+    folder = tempfile.mkdtemp(prefix="fieldwork-xlsx-")
+    row = ["2026-03-01 10:00:00", 5, 3, "a_x0009_b", "2026-03-01 08:00:00", None, None, None, 1e17]
+    _workbook(os.path.join(folder, "a.xlsx"), SEGMENT_HEADER.split(","), [row])
+    found = load_extract(spark, folder, "time_segments", "xlsx", sheet="time and latlong").first()
+    assert found.timeType == "a\tb" and found.workerID == 10**17
+    before = latest_version(spark, table_path(spark, "ingested", "workbooks"))
+    with pytest.raises(PySparkException, match="lacks required columns"):
+        ingest_workbooks(spark, folder)
+    with pytest.raises(PySparkException, match="no sheet named"):
+        load_extract(spark, folder, "time_segments", "xlsx", sheet="absent").collect()
+    assert latest_version(spark, table_path(spark, "ingested", "workbooks")) == before
+
+
+def test_tables_written_together_commit_together(spark, scratch):
+    place = os.path.join(scratch, "pair")
+    first = write_tables_together({"a": spark.range(2), "b": spark.range(3)}, place)
+    assert latest_version(spark, place) == first
+    failing = spark.range(3).select(F.raise_error(F.lit("made to fail")).alias("x"))
+    with pytest.raises(PySparkException):
+        write_tables_together({"a": spark.range(5), "b": failing}, place)
+    assert latest_version(spark, place) == first and spark.read.parquet(f"{first}/a").count() == 2
