@@ -64,7 +64,7 @@ def test_benchmark_overlap(spark, tmp_path):
     assert {r[0]: tuple(r[1:]) for r in decontaminate.report_overlap(spark, folder).collect()} == want
     # A benchmark sent in several blocks gives the same.
     docs = table(spark, texts, o="clashing")
-    few = docs.select("doc_id", decontaminate.benchmark_overlap(benchmark, block_bytes=100)("text").alias("x"))
+    few = decontaminate.with_overlap(docs, benchmark, "x", block_bytes=100)
     assert {r.doc_id: (r.x.n_words, r.x.n_hit, len(r.x["items"])) for r in few.collect()} == {d: w[:3] for d, w in want.items()}
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {d for d, w in want.items() if not w[4]}
     cut = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, benchmark).collect()}
