@@ -73,8 +73,6 @@ def _mllib_key(kind: str, setting: dict) -> tuple:
         "numTrees",
         "rounds",
         "maxDepth",
-        "featureSubsetStrategy",
-        "minInstancesPerNode",
         "bootstrap",
         "learningRate",
         "featureSubset",
