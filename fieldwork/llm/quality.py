@@ -2,8 +2,8 @@
 
 A tree of the forest parts a few sampled texts at random values of random
 statistics until each stands alone. Texts that few splits set apart are unlike
-the rest, so a short mean path means an anomaly. The threshold is set on
-labelled texts, so that nearly all good ones pass.
+the rest, so a short mean path means an anomaly. What is usual and the threshold
+are set on all labelled texts, so that nearly all good ones pass.
 """
 
 from __future__ import annotations
@@ -17,14 +17,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.texts import labelled_sample, per_text, read_table
+from fieldwork.llm.texts import is_held_out, per_text, read_table, stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
-SAMPLE_ROWS = 12_000
 N_TREES, TREE_ROWS, DEPTH = 100, 256, 8
+#: The method grows each tree on a few texts of its own; all trees draw them from so many good ones.
+POOL_ROWS = N_TREES * TREE_ROWS
+#: Scores are counted in steps of this size to set the threshold.
+SCORE_STEP = 1e-4
 #: The share of poor texts among those that the trees are grown on: anomalies have to be rare.
 POOR_SHARE = 0.03
 #: The share of good texts that may lie above what counts as usual for a statistic.
@@ -85,6 +88,9 @@ def fails_limits(s: Column) -> Column:
     return (s["n_words"] < MIN_WORDS) | (s["n_repeat_words"] * 100 > s["n_words"] * MAX_REPEATED_PERCENT)
 
 
+N_RATES = 5
+
+
 def text_rates(s: pd.DataFrame) -> np.ndarray:
     """Statistics that don't depend on a text's length. Good texts have low ones."""
     words, lines = np.maximum(s["n_words"], 1), np.maximum(s["n_lines"], 1)
@@ -164,28 +170,45 @@ class IsolationForest:
         return 2.0 ** (-total / N_TREES / max(float(_rest(self.rows)), 1e-9))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> tuple[IsolationForest | None, float]:
-    """Grow the forest and set its threshold on at most ``max_rows`` labelled texts.
+def _rates(s: pd.DataFrame) -> pd.Series:
+    return pd.Series(list(text_rates(s)))
+
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good texts. Without both
-    kinds of labels there is no forest, and the fixed limits stand alone.
+def fit_quality(measured: DataFrame, labels: DataFrame) -> tuple[IsolationForest | None, float]:
+    """Grow the forest, and set what is usual and the threshold on every labelled text.
+
+    ``measured`` has ``doc_id`` and the statistics ``s`` of each text, ``labels`` has
+    ``doc_id`` and ``quality``, 1 for good texts. A held-out quarter is never learnt
+    from, and copies count once, as do other texts with equal statistics. Without
+    both kinds of labels there is no forest, and the fixed limits stand alone.
     """
-    sample = labelled_sample(docs, labels, "quality", max_rows)
-    measured = sample.select(text_statistics()("text").alias("s"), "label").where(~fails_limits(F.col("s")))
-    rows = measured.select("s.*", "label").toPandas()
-    rates, good = text_rates(rows), rows["label"].to_numpy() > 0
-    if not good.any() or good.all():
+    known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out())
+    texts = measured.where(~fails_limits(F.col("s"))).join(known.groupBy("doc_id").agg(F.max("quality").alias("label")), "doc_id")
+    once = texts.groupBy("s").agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id"))
+    rows = stored(
+        once.select("doc_id", "s", (F.col("label") > 0).alias("good"), F.pandas_udf(_rates, "array<double>")("s").alias("rates"))
+    )
+    n_good, n_poor = rows.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not n_good or not n_poor:
         return None, 1.0
-    usual = np.maximum(np.quantile(rates[good], 1 - UNUSUAL_SHARE, axis=0), LEAST_RATE)
-    n_poor = min((~good).sum(), max(1, round(POOR_SHARE * good.sum())))
-    poor = np.random.default_rng(0).choice(np.flatnonzero(~good), n_poor, replace=False)
-    forest = IsolationForest.grow(np.concatenate([rates[good], rates[poor]]), usual)
-    scores = forest.score(rates)
-    cuts = np.unique(scores)
-    missed = np.searchsorted(np.sort(scores[~good]), cuts, side="right") / (~good).sum()
-    lost = 1 - np.searchsorted(np.sort(scores[good]), cuts, side="right") / good.sum()
+    limit = F.lit(1 - UNUSUAL_SHARE)
+    highest = rows.where("good").agg(*(F.percentile_approx(F.col("rates")[i], limit, 1_000_000) for i in range(N_RATES))).first()
+    usual = np.maximum(np.array(highest, dtype=float), LEAST_RATE)
+
+    def drawn(good: bool, n: int) -> np.ndarray:
+        own = rows.where(F.col("good") == good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+        return np.array([r[0] for r in own.select("rates").collect()])
+
+    pool = drawn(True, POOL_ROWS)
+    forest = IsolationForest.grow(np.concatenate([pool, drawn(False, max(1, round(POOR_SHARE * len(pool))))]), usual)
+    step = F.round(anomaly(forest)(F.col("s")) / SCORE_STEP).cast("long")
+    counted = rows.groupBy(step.alias("step")).agg(F.count_if("good"), F.count_if(~F.col("good"))).orderBy("step").collect()
+    steps, good, poor = np.array([tuple(r) for r in counted]).T
+    missed, lost = poor.cumsum() / n_poor, 1 - good.cumsum() / n_good
     best = int((missed + GOOD_WORTH * lost).argmin())
-    return forest, float(cuts[best : best + 2].mean())
+    # Halfway to the next step with texts, or just above the last one.
+    above = steps[best + 1] if best + 1 < len(steps) else steps[best] + 1
+    return forest, float((steps[best] + above) / 2 * SCORE_STEP)
 
 
 def anomaly(forest: IsolationForest | None) -> Callable[[Column], Column]:
@@ -203,8 +226,8 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per row of ``documents``. Null and empty texts have no words and fail the limits.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    forest, threshold = fit_quality(docs, read_table(spark, data_dir, "labels"))
-    measured = docs.select("doc_id", text_statistics()("text").alias("s"))
+    measured = stored(docs.select("doc_id", text_statistics()("text").alias("s")))
+    forest, threshold = fit_quality(measured, read_table(spark, data_dir, "labels"))
     judged = measured.select("doc_id", "s", anomaly(forest)(F.col("s")).alias("anomaly"))
     failed = fails_limits(F.col("s"))
     return judged.select(

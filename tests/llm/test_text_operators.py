@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from fieldwork.llm import decontaminate, language, licenses, links, pieces, quality, sharding, simhash, toxicity
 
@@ -174,6 +175,22 @@ def test_statistics_and_quality_rules(spark, tmp_path):
     assert not any(found[i].kept for i in range(len(ODD) + 400, len(texts)))
 
 
+def test_quality_is_fitted_on_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "POOL_ROWS", 300)
+    names = [field.split()[0] for field in quality.STATISTICS.split(", ")]
+    # Texts of 1000 words; nearly 1 in 100 good ones has 500 symbols, and poor ones have far more.
+    known = [i for i in range(20_000) if zlib.crc32(str(i).encode()) % 4 != 2]
+    rows = [(i, (1000, 5000 + i, 500 if i % 100 == 0 else 0, 0, 0, 1, 0, 0), 1) for i in known[:-500]]
+    rows += [(i, (1000, 5000 + i, 2900, 0, 0, 1, 0, 0), 0) for i in known[-500:]]
+    fields = ",".join(f"{name}:bigint" for name in names)
+    table = spark.createDataFrame(rows, f"doc_id long, s struct<{fields}>, quality int")
+    forest, threshold = quality.fit_quality(table.drop("quality"), table.select("doc_id", "quality"))
+    assert forest.usual[1] == 0.5
+    scored = table.withColumn("a", quality.anomaly(forest)("s")).groupBy("quality")
+    scores = {r.quality: r for r in scored.agg(F.min("a").alias("low"), F.max("a").alias("high")).collect()}
+    assert scores[1].high <= threshold < scores[0].low
+
+
 def test_languages(spark, tmp_path):
     rng = random.Random(4)
     letters = {"aa": "abcdefg", "bb": "fghijklm", "cc": "klmnopqé"}
