@@ -155,3 +155,17 @@ def test_saved_pipeline_scores_identically(spark, slick, scratch):
     # An unseen equipment code scores as all-zero indicators.
     odd = prepared.limit(1).withColumn("businessEquipmentID", F.lit(99999))
     assert loaded.transform(odd).select(col).collect()[0][0] is not None
+
+
+def test_evaluation_table_prepares_rows_once(spark):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        prepared.add(1)
+        return True
+
+    rows = spark.createDataFrame([(f"j{i}", i % 3, i % 5, float(i), i / 4) for i in range(80)], "jobID string, kind int, site int, size double, hours double")
+    ev = MD.evaluation_table(rows.where(seen("jobID")), MD.FeatureSet(("size",), ("kind", "site")), label="hours")
+    assert ev.data.count() == 80 and ev.data.where("is_test").count() == 20
+    assert prepared.value == 80
