@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +64,13 @@ def predict_every_job_type(spark: SparkSession, data_dir: str, forest: MD.ModelS
     types = sorted(r[0] for r in t.jobs.where("equipmentName is not null").select("equipmentName").distinct().collect())
     prepared = prepare_job_types(t.jobs, t.time_segments, types).checkpoint()
     with_rows = {r[0] for r in prepared.groupBy("equipmentName").count().where("count > 1").collect()}
-    caches = {
-        of: MD.FitCache(MD.evaluation_table(prepared.where(F.col("equipmentName") == of), MD.SLICKLINE_FEATURES))
-        for of in types
-        if of in with_rows
-    }
+    modelled = [of for of in types if of in with_rows]
+
+    def split(of: str) -> MD.FitCache:
+        return MD.FitCache(MD.evaluation_table(prepared.where(F.col("equipmentName") == of), MD.SLICKLINE_FEATURES))
+
+    # Most types have few jobs, so their steps are short and wait for each other unless they run side by side.
+    caches = dict(zip(modelled, MD.concurrently([lambda of=of: split(of) for of in modelled], spark)))
     fits = dict(zip(caches, MD.fit_many([(cache, forest, None) for cache in caches.values()])))
 
     open_jobs = t.jobs.where(not_equal_null_safe("status", COMPLETE))
@@ -78,46 +81,54 @@ def predict_every_job_type(spark: SparkSession, data_dir: str, forest: MD.ModelS
         "region",
     ).withColumn("job_month", F.month("createdDate"))
     rows = rows.checkpoint()
-    errors, parts = [], []
-    for of, cache in caches.items():
-        ev = cache.ev
-        tested = MD.group_mean_predictions(ev.train, ev.test, "businessEquipmentID", MD.LABEL, "baseline")
-        low, high = ev.train.agg(F.min(MD.LABEL), F.max(MD.LABEL)).first()
-        # With a handful of rows, a tree's bootstrap sample may be empty, and such a tree predicts 0.
-        within = F.greatest(F.lit(low), F.least(F.lit(high), F.col(MD.prediction_column(forest.name))))
-        by_forest, by_mean = (
-            MD.score(tested, {forest.name: fits[of]})
-            .withColumn("forest", within)
-            .agg(MD.rmse(MD.LABEL, "forest"), MD.rmse(MD.LABEL, "baseline"))
-            .first()
-        )
-        better = by_forest < by_mean
-        errors.append((of, by_forest, by_mean, forest.name if better else MD.BASELINE))
-        asked = MD.group_mean_predictions(
-            ev.train, rows.where(F.col("equipmentName") == of), "businessEquipmentID", MD.LABEL, "baseline"
-        )
-        folder = "".join(c if c.isalnum() else "_" for c in of.lower())
-        if better:
-            model = MD.full_model(ev, fits[of])
-            save_model(spark, model, table_path(spark, "models", "job_types", folder))
-            known = F.col("amount").isNotNull() & F.col("businessEquipmentID").isNotNull()
-            parts.append(_predictions(model.transform(asked.where(known)).withColumn("forest", within), forest.name, "forest"))
-            asked = asked.where(~known)
-        else:
-            means = ev.train.groupBy("businessEquipmentID").agg(F.avg(MD.LABEL).alias("mean_hours"))
-            write_table(means, table_path(spark, "models", "job_types", folder))
-        parts.append(_predictions(asked, MD.BASELINE, "baseline"))
+    found = MD.concurrently(
+        [
+            lambda of=of: _predict_type(of, caches[of].ev, forest, fits[of], rows.where(F.col("equipmentName") == of))
+            for of in modelled
+        ],
+        spark,
+    )
     write_table(
-        spark.createDataFrame(errors, "job_type string, forest_rmse double, baseline_rmse double, method string"),
+        spark.createDataFrame(
+            [errors for errors, _ in found], "job_type string, forest_rmse double, baseline_rmse double, method string"
+        ),
         table_path(spark, "models", "job_type_errors"),
     )
-    unknown = rows.where(F.col("equipmentName").isNull() | ~F.col("equipmentName").isin(list(caches)))
+    unknown = rows.where(F.col("equipmentName").isNull() | ~F.col("equipmentName").isin(modelled))
     result = _predictions(unknown.withColumn("none", F.lit(None).cast("double")), None, "none")
-    for part in parts:
+    for _, part in found:
         result = result.unionByName(part)
     return write_and_reload(result, table_path(spark, "predictions", "open_jobs"))
 
 
+def _predict_type(of: str, ev: MD.Evaluation, forest: MD.ModelSpec, fitted: PipelineModel, rows: DataFrame) -> tuple[tuple, DataFrame]:
+    """The test errors of one job type with the better method, which is saved, and that method's predictions of ``rows``."""
+    spark = rows.sparkSession
+    tested = MD.group_mean_predictions(ev.train, ev.test, "businessEquipmentID", MD.LABEL, "baseline")
+    low, high = ev.train.agg(F.min(MD.LABEL), F.max(MD.LABEL)).first()
+    # With a handful of rows, a tree's bootstrap sample may be empty, and such a tree predicts 0.
+    within = F.greatest(F.lit(low), F.least(F.lit(high), F.col(MD.prediction_column(forest.name))))
+    by_forest, by_mean = (
+        MD.score(tested, {forest.name: fitted})
+        .withColumn("forest", within)
+        .agg(MD.rmse(MD.LABEL, "forest"), MD.rmse(MD.LABEL, "baseline"))
+        .first()
+    )
+    better = by_forest < by_mean
+    asked = MD.group_mean_predictions(ev.train, rows, "businessEquipmentID", MD.LABEL, "baseline")
+    folder = table_path(spark, "models", "job_types", "".join(c if c.isalnum() else "_" for c in of.lower()))
+    if not better:
+        write_table(ev.train.groupBy("businessEquipmentID").agg(F.avg(MD.LABEL).alias("mean_hours")), folder)
+        predicted = _predictions(asked, MD.BASELINE, "baseline")
+    else:
+        model = MD.full_model(ev, fitted)
+        save_model(spark, model, folder)
+        known = F.col("amount").isNotNull() & F.col("businessEquipmentID").isNotNull()
+        predicted = _predictions(model.transform(asked.where(known)).withColumn("forest", within), forest.name, "forest")
+        predicted = predicted.unionByName(_predictions(asked.where(~known), MD.BASELINE, "baseline"))
+    return (of, by_forest, by_mean, forest.name if better else MD.BASELINE), predicted.checkpoint()
+
+
 def _predictions(rows: DataFrame, method: str | None, column: str) -> DataFrame:
     return rows.select(
         "jobID", F.col("equipmentName").alias("job_type"), F.lit(method).cast("string").alias("method"), F.col(column).alias("predicted_hours")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +56,15 @@ def test_every_open_job_has_one_row(spark, name):
         lacks = row.amount is None or row.businessEquipmentID is None
         assert row.method == ("Baseline" if lacks else own.method)
         assert hours[row.job_type].low - 1e-9 <= row.predicted_hours <= hours[row.job_type].high + 1e-9
+
+
+def test_job_types_are_prepared_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2)
+
+    def meet(*_):
+        both.wait(timeout=20)
+        raise InterruptedError
+
+    monkeypatch.setattr(modeling, "evaluation_table", meet)
+    with pytest.raises(InterruptedError):
+        forecasts.predict_every_job_type(spark, data_dir("sf0.001"), SMALL)
