@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from fieldwork.sources.tables import REQUIRED_NOT_NULL, SCHEMAS, write_and_reload
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_ROW, _CELL, _VALUE, _INLINE, _T = (f"{{{_NS['m']}}}{tag}" for tag in ("row", "c", "v", "is", "t"))
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 # Day zero of workbook date serial numbers (1900 date system).
@@ -148,11 +149,13 @@ def _column_index(ref: str) -> int:
 
 def _unescaped(text: str) -> str:
     """Workbooks write characters that XML can't hold as ``_xHHHH_``."""
-    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
 def _text(el) -> str:
     """The text of a string, without the reading aids of phonetic runs."""
+    if len(el) == 1 and el[0].tag == _T:
+        return _unescaped(el[0].text or "")
     aids = {t for run in el.iter(f"{{{_NS['m']}}}rPh") for t in run}
     return _unescaped("".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t") if t not in aids))
 
@@ -193,21 +196,28 @@ def decode_sheet(content: bytes, sheet: str | None = None) -> Iterator[list[str
             shared = [_text(si) for si in root.findall("m:si", _NS)]
         with archive.open(_sheet_part(archive, sheet)) as part:
             for _, row in ElementTree.iterparse(part):
-                if row.tag == f"{{{_NS['m']}}}row":
+                if row.tag == _ROW:
                     yield _cells(row, shared)
                     row.clear()
 
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
     cells: dict[int, str | None] = {}
-    for position, c in enumerate(row.findall("m:c", _NS)):
-        ref = c.get("r")
-        kind, v = c.get("t"), c.find("m:v", _NS)
-        stored = None if v is None else v.text
+    position = -1
+    for c in row:
+        if c.tag != _CELL:
+            continue
+        position += 1
+        ref, kind, stored, inline = c.get("r"), c.get("t"), None, None
+        # One look at each part: a search by path takes longer than all the rest.
+        for part in c:
+            if part.tag == _VALUE:
+                stored = part.text
+            elif part.tag == _INLINE:
+                inline = part
         if kind == "s":
             value = None if stored is None else shared[int(stored)]
         elif kind == "inlineStr":
-            inline = c.find("m:is", _NS)
             value = None if inline is None else _text(inline)
         elif kind == "b":
             value = None if stored is None else ("true" if stored == "1" else "false")
@@ -246,16 +256,14 @@ def read_workbooks_text(
                 rows = decode_sheet(bytes(content), sheet)
                 header = [h or "" for h in next(rows, [])]
                 _check_names(header, names, path)
-                places = [(header.index(name), is_time) for name, is_time in fields]
-
-                def record(row: list[str | None]) -> list[str | None]:
-                    values = [(row[i] or None if i < len(row) else None, is_time) for i, is_time in places]
-                    return [_serial_to_iso(v) if v and is_time and _SERIAL.fullmatch(v) else v for v, is_time in values]
-
-                while part := [record(row) for row in islice(rows, _ROWS_PER_BATCH)]:
+                places = [(name, header.index(name), is_time) for name, is_time in fields]
+                while part := list(islice(rows, _ROWS_PER_BATCH)):
+                    columns = {}
+                    for name, i, is_time in places:
+                        values = [row[i] or None if i < len(row) else None for row in part]
+                        columns[name] = [_serial_to_iso(v) if v and _SERIAL.fullmatch(v) else v for v in values] if is_time else values
                     # A row without any value is formatting, not data.
-                    part = [r for r in part if any(v is not None for v in r)]
-                    yield pd.DataFrame(part, columns=names, dtype=object)
+                    yield pd.DataFrame(columns, dtype=object).dropna(how="all")
 
     return files.mapInPandas(decode, out_schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir
 from fieldwork.plans.loading import ingest_job_extract, ingest_time_segments, ingest_workbooks
 from fieldwork.session import table_path
-from fieldwork.sources.ingest import SchemaMismatch, decode_sheet, ingest, load_extract
+from fieldwork.sources.ingest import SchemaMismatch, _cells, decode_sheet, ingest, load_extract
 from fieldwork.sources.tables import Tables, latest_version, write_tables_together
 
 SEGMENT_HEADER = "recordedAt,jobID,timeTypeID,timeType,startTime,endTime,latitude,longitude,workerID"
@@ -142,3 +143,13 @@ def test_tables_written_together_commit_together(spark, scratch):
     with pytest.raises(PySparkException):
         write_tables_together({"a": spark.range(5), "b": failing}, place)
     assert latest_version(spark, place) == first and spark.read.parquet(f"{first}/a").count() == 2
+
+
+def test_every_kind_of_cell_is_read():
+    # A made-up row, with parts in unusual order, cells left out and a reading aid beside its text.
+    row = ElementTree.fromstring(
+        '<row xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><c t="s"><v>1</v></c><extLst/>'
+        '<c t="inlineStr"><is><r><t>two </t></r><r><t>runs</t></r><rPh><t>aid</t></rPh></is></c><c t="b"><f>A1</f><v>1</v></c>'
+        '<c t="str"><v>a_x0009_b</v></c><c r="G1"><v>1.5E3</v></c><c r="H1"/></row>'
+    )
+    assert _cells(row, ["no", "yes"]) == ["yes", "two runs", "true", "a\tb", None, None, "1500", None]
