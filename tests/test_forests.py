@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
+from fieldwork.operators import forests
 from fieldwork.operators.forests import RandomTrees
 from fieldwork.plans import modeling as MD
 from test_boosting import plain_tree
@@ -58,3 +59,15 @@ def test_samples_differ_by_tree_and_stay_the_same_by_seed(spark):
 def test_an_empty_sample_predicts_the_mean(spark):
     table = table_of(spark, np.zeros((1, 2)), np.array([5.0]))
     assert predictions(RandomTrees(numTrees=20).fit(table), table) == [5.0]
+
+
+def test_many_tasks_draw_the_samples(spark, monkeypatch):
+    monkeypatch.setattr(forests, "ROWS_PER_DRAW", 20)
+    table = table_of(spark, np.arange(200.0)[:, None], np.arange(200.0)).coalesce(1)
+    context = spark.sparkContext
+    context.setJobGroup("draws", "samples of a forest")
+    RandomTrees(numTrees=8).fit(table)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("draws") for s in tracker.getJobInfo(j).stageIds]
+    assert 10 in {info.numTasks for info in map(tracker.getStageInfo, stages) if info}
