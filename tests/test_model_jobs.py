@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -60,3 +61,22 @@ def test_saved_forest_scores_within_the_training_range(spark):
     scored = J.score_saved_model(spark, folder)
     assert scored.count() == J.slickline_models(spark, folder).ev.data.count()
     assert scored.where(~F.col("prediction").between(hours.low - 1e-9, hours.high + 1e-9)).isEmpty()
+
+
+def test_boosting_is_fitted_first_and_results_keep_their_order():
+    begun = []
+
+    class Fits:
+        def fit(self, spec, fold):
+            begun.append(spec.kind)
+            return spec.kind, fold
+
+    found = MD.fit_many([(Fits(), spec, fold) for fold in (1, 2) for spec in SMALL], parallelism=1)
+    assert found == [(spec.kind, fold) for fold in (1, 2) for spec in SMALL]
+    assert begun[:2] == ["boosting", "boosting"]
+
+
+def test_compared_models_score_the_rows_once(spark, capsys):
+    compared = MD.compare_models(J.slickline_models(spark, data_dir("sf0.001")), SMALL, with_cv=False)
+    compared.scored_test.explain()
+    assert "Python" not in capsys.readouterr().out
