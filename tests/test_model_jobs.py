@@ -76,6 +76,13 @@ def test_boosting_is_fitted_first_and_results_keep_their_order():
     assert begun[:2] == ["boosting", "boosting"]
 
 
+def test_folds_are_scored_side_by_side(spark, monkeypatch):
+    together, score = threading.Barrier(5, timeout=120), MD.score
+    monkeypatch.setattr(MD, "score", lambda *given: (together.wait(), score(*given))[1])
+    errors = MD.fold_errors(J.slickline_models(spark, data_dir("sf0.001")), [MD.LINEAR], parallelism=5)
+    assert [fold for name, fold, *_ in errors if name == "Linear"] == [1, 2, 3, 4, 5]
+
+
 def test_compared_models_score_the_rows_once(spark, capsys):
     compared = MD.compare_models(J.slickline_models(spark, data_dir("sf0.001")), SMALL, with_cv=False)
     compared.scored_test.explain()
