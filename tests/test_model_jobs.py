@@ -87,3 +87,10 @@ def test_compared_models_score_the_rows_once(spark, capsys):
     compared = MD.compare_models(J.slickline_models(spark, data_dir("sf0.001")), SMALL, with_cv=False)
     compared.scored_test.explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_a_saved_model_scores_rows_already_prepared(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    J.model_slickline_jobs(spark, folder, SMALL)
+    monkeypatch.setattr(J, "prepare_jobs", None)
+    assert J.score_saved_model(spark, folder).count() == J.slickline_models(spark, folder).ev.data.count()
