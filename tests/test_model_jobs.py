@@ -94,3 +94,13 @@ def test_a_saved_model_scores_rows_already_prepared(spark, monkeypatch):
     J.model_slickline_jobs(spark, folder, SMALL)
     monkeypatch.setattr(J, "prepare_jobs", None)
     assert J.score_saved_model(spark, folder).count() == J.slickline_models(spark, folder).ev.data.count()
+
+
+def test_diagnostics_share_the_predicted_test_rows(spark, monkeypatch):
+    monkeypatch.setattr(MD, "SLICKLINE_MODELS", SMALL)
+    monkeypatch.setattr(J, "_REGISTRY", {})
+    folder = data_dir("sf0.001")
+    expected = J.predicted_vs_actual(spark, folder).count()
+    monkeypatch.setattr(MD, "score", None)
+    assert J.residual_vs_predicted(spark, folder).agg(F.sum("count")).first()[0] == expected
+    assert J.forest_error_by_equipment(spark, folder).agg(F.sum("n_test")).first()[0] == expected
