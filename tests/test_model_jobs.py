@@ -104,3 +104,10 @@ def test_diagnostics_share_the_predicted_test_rows(spark, monkeypatch):
     monkeypatch.setattr(MD, "score", None)
     assert J.residual_vs_predicted(spark, folder).agg(F.sum("count")).first()[0] == expected
     assert J.forest_error_by_equipment(spark, folder).agg(F.sum("n_test")).first()[0] == expected
+
+
+def test_job_types_are_prepared_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=120)
+    for name in ("slickline_models", "water_models"):
+        monkeypatch.setattr(J, name, lambda *_, name=name: (together.wait(), name)[1])
+    assert J.slickline_and_water_models(spark, "") == ["slickline_models", "water_models"]
