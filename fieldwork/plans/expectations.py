@@ -10,7 +10,7 @@ from fieldwork.operators.cleaning import bounded_broadcast
 from fieldwork.operators.spans import DAY_MICROS
 from fieldwork.plans import modeling as MD
 from fieldwork.plans.bookings import recover_missing_hours
-from fieldwork.plans.model_jobs import open_slickline_jobs, slickline_models, errors_on_test_rows, water_models
+from fieldwork.plans.model_jobs import errors_on_test_rows, open_slickline_jobs, slickline_and_water_models, slickline_models
 from fieldwork.plans.prepare import (
     MODELLED_JOB_TYPES,
     PREPARED_COLUMNS,
@@ -156,15 +156,22 @@ def train_on_recovered_hours(spark: SparkSession, data_dir: str, forests: dict[s
     """
     t = Tables(spark, data_dir)
     recovered = recover_missing_hours(spark, data_dir)
-    found = []
-    for job_type, cache in ((SLICKLINE, slickline_models(spark, data_dir)), (WATER, water_models(spark, data_dir))):
-        forest = (forests or FORESTS)[job_type]
+    caches = dict(zip((SLICKLINE, WATER), slickline_and_water_models(spark, data_dir)))
+
+    def with_recovered(job_type: str) -> MD.FitCache:
+        cache = caches[job_type]
         reported = cache.ev.data.select(*PREPARED_COLUMNS, "is_test")
         added = recovered_rows(t.jobs, t.time_segments, recovered.where(F.col("job_type") == job_type), reported)
-        both = MD.keep_split(reported.unionByName(added.withColumn("is_test", F.lit(False))), cache.ev.features)
-        for training_set, trained in (("reported", cache), ("with_recovered", MD.FitCache(both))):
-            sizes = trained.ev.train.count(), trained.ev.test.count()
-            found += [(job_type, training_set, name, *sizes, error) for name, error in errors_on_test_rows(trained, [forest]).items()]
+        return MD.FitCache(MD.keep_split(reported.unionByName(added.withColumn("is_test", F.lit(False))), cache.ev.features))
+
+    def errors(job_type: str, training_set: str) -> list[tuple]:
+        trained = caches[job_type] if training_set == "reported" else with_recovered(job_type)
+        sizes = trained.ev.train.count(), trained.ev.test.count()
+        by_model = errors_on_test_rows(trained, [(forests or FORESTS)[job_type]])
+        return [(job_type, training_set, name, *sizes, error) for name, error in by_model.items()]
+
+    pairs = [(job_type, training_set) for job_type in caches for training_set in ("reported", "with_recovered")]
+    found = sum(MD.concurrently([lambda p=p: errors(*p) for p in pairs], spark), [])
     return spark.createDataFrame(
         found, "job_type string, training_set string, model string, n_train bigint, n_test bigint, test_rmse double"
     )
