@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from fieldwork.operators import forests
+from fieldwork.operators.boosting import TreeGrower
 from fieldwork.operators.forests import RandomTrees
 from fieldwork.plans import modeling as MD
 from test_boosting import plain_tree
@@ -71,3 +74,16 @@ def test_many_tasks_draw_the_samples(spark, monkeypatch):
     tracker = context.statusTracker()
     stages = [s for j in tracker.getJobIdsForGroup("draws") for s in tracker.getJobInfo(j).stageIds]
     assert 10 in {info.numTasks for info in map(tracker.getStageInfo, stages) if info}
+
+
+def test_levels_with_many_nodes_take_little_memory():
+    rng = np.random.default_rng(3)
+    bins = np.unique(rng.integers(0, 60, (20_000, 4)), axis=0).astype(np.int16)
+    y = rng.normal(size=len(bins))
+    grower = TreeGrower(bins, np.full(4, 59), max_depth=100, min_split=2, min_leaf=1, features_per_split=4)
+    tracemalloc.start()
+    tree, leaf = grower.grow(np.ones(len(bins)), y, rng)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(tree["value"][leaf], y)
+    assert peak < 12e6
