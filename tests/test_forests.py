@@ -87,3 +87,18 @@ def test_levels_with_many_nodes_take_little_memory():
     tracemalloc.stop()
     assert np.allclose(tree["value"][leaf], y)
     assert peak < 12e6
+
+
+def test_few_tasks_predict_with_many_trees(spark):
+    x = np.arange(30.0)[:, None]
+    table = table_of(spark, x, x[:, 0])
+    model = RandomTrees(numTrees=80, maxDepth=2).fit(table)
+    assert model.trees.rdd.getNumPartitions() == 10
+    context = spark.sparkContext
+    context.setJobGroup("predictions", "predictions of a forest")
+    found = predictions(model, table)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("predictions") for s in tracker.getJobInfo(j).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 10
+    assert len(found) == 30 and min(found) >= 0 and max(found) <= 29
