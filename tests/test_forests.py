@@ -102,3 +102,12 @@ def test_few_tasks_predict_with_many_trees(spark):
     stages = [s for j in tracker.getJobIdsForGroup("predictions") for s in tracker.getJobInfo(j).stageIds]
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 10
     assert len(found) == 30 and min(found) >= 0 and max(found) <= 29
+
+
+def test_a_saved_forest_has_few_files(spark, tmp_path):
+    x = np.arange(30.0)[:, None]
+    table = table_of(spark, x, x[:, 0])
+    model = RandomTrees(numTrees=80, maxDepth=2).fit(table)
+    model.save(f"{tmp_path}/forest")
+    assert len(list((tmp_path / "forest" / "trees").glob("part-*"))) <= 2
+    assert spark.read.parquet(f"{tmp_path}/forest/trees").count() == 80

@@ -169,3 +169,10 @@ def test_evaluation_table_prepares_rows_once(spark):
     ev = MD.evaluation_table(rows.where(seen("jobID")), MD.FeatureSet(("size",), ("kind", "site")), label="hours")
     assert ev.data.count() == 80 and ev.data.where("is_test").count() == 20
     assert prepared.value == 80
+
+
+def test_large_evaluation_tables_are_read_by_several_tasks(spark):
+    rows = spark.range(45_000).select(F.col("id").alias("jobID"), F.lit("a").alias("kind"), F.rand(1).alias("size"), F.rand(2).alias("hours"))
+    ev = MD.evaluation_table(rows, MD.FeatureSet(("size",), ("kind",)), label="hours")
+    assert ev.data.rdd.getNumPartitions() == 3
+    assert ev.data.count() == 45_000
